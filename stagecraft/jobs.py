@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.feeds import FEEDS, Feed, feed
-from stagecraft.operators import profiles
-from stagecraft.plans import feed_load
-from stagecraft.sources import stage, storage
+from stagecraft.operators import lint, profiles
+from stagecraft.plans import feed_load, lint_report
+from stagecraft.sources import source_files, stage, storage
 from stagecraft.sources.stage import read_feed_table
 
 
@@ -200,3 +200,51 @@ def new_files_since(spark: SparkSession, tables_dir: str, name: str = "call",
     """Lines of the files that landed in ``(after, until]``, whatever their modification time."""
     lines = stage.files_landed_between(feed_lines(spark, tables_dir, feed(name)), after, until)
     return stage.with_records(lines).select("path", "landed_at", "line_no", "record")
+
+
+# -- source lint ------------------------------------------------------------------------------
+
+def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return source_files.read_listing(spark, table_path(tables_dir, "source_files"))
+
+
+def scan_sources(spark: SparkSession, listing_df: DataFrame, root: str) -> DataFrame:
+    """Read each listed file under ``root`` whole, one row per listing row."""
+    return source_files.scan_sources(listing_df, root)
+
+
+def lint_sources(spark: SparkSession, listing_df: DataFrame, root: str) -> DataFrame:
+    """Lint the listed files under ``root``; the report, valid rows first, each in listing order."""
+    return lint_report.lint_listing(spark, listing_df, root, storage.new_work_dir(spark, "lint"))
+
+
+def parse_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lint.parse_sources(listing(spark, tables_dir)).drop("defs")
+
+
+def classify_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lint.classify(lint.parse_sources(listing(spark, tables_dir)))
+
+
+def lint_sources_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lint.classify_strict(lint.parse_sources(listing(spark, tables_dir)))
+
+
+def syntax_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lint.syntax_errors(lint.parse_sources(listing(spark, tables_dir)))
+
+
+def top_level_definitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lint.top_level_definitions(lint.parse_sources(listing(spark, tables_dir)))
+
+
+def statement_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lint.statement_kind_counts(lint.parse_sources(listing(spark, tables_dir)))
+
+
+def lint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lint.lint_summary(lint.classify(lint.parse_sources(listing(spark, tables_dir))))
+
+
+def repeated_listing_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lint.repeated_listing_paths(listing(spark, tables_dir))
