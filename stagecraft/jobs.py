@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.feeds import FEEDS, Feed, feed
-from stagecraft.operators import lint, profiles
+from stagecraft.operators import lint, merge, profiles
 from stagecraft.plans import feed_load, lint_report
 from stagecraft.sources import source_files, stage, storage
 from stagecraft.sources.stage import read_feed_table
@@ -39,7 +39,11 @@ def load_one_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Load every staged line of one feed into its store as one run; return the store after it."""
     f = feed(name)
     wh = warehouse_for(spark, tables_dir, f"load-{name}")
-    feed_load.load_feed(spark, f, feed_lines(spark, tables_dir, f), wh)
+    try:
+        feed_load.load_feed(spark, f, feed_lines(spark, tables_dir, f), wh)
+    except merge.MergeConflict:
+        # The run failed by rule and is audited as such; its store stays as it was.
+        pass
     return wh.store(f).read()
 
 
@@ -59,6 +63,25 @@ def load_ivr_extensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_one_feed(spark, tables_dir, "ivr_extension")
 
 
+def store_divergence(name: str, full: DataFrame, daily: DataFrame) -> DataFrame:
+    """Pairs (id, record) held a different number of times by two versions of a store."""
+    f = full.groupBy("id", "record").agg(F.count(F.lit(1)).alias("full_rows")).alias("f")
+    d = daily.groupBy("id", "record").agg(F.count(F.lit(1)).alias("daily_rows")).alias("d")
+    cond = F.col("f.id").eqNullSafe(F.col("d.id")) & (F.col("f.record") == F.col("d.record"))
+    zero = F.lit(0).cast("bigint")
+    return (
+        f.join(d, cond, "full_outer")
+        .select(
+            F.lit(name).alias("feed"),
+            F.coalesce("f.id", "d.id").alias("id"),
+            F.coalesce("f.record", "d.record").alias("record"),
+            F.coalesce("f.full_rows", zero).alias("full_rows"),
+            F.coalesce("d.daily_rows", zero).alias("daily_rows"),
+        )
+        .where(F.col("full_rows") != F.col("daily_rows"))
+    )
+
+
 def daily_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily entry point: four full-stage loads in their two chains, one result row per feed."""
     wh = warehouse_for(spark, tables_dir, "daily")

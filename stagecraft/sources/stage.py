@@ -93,6 +93,31 @@ def stream_stage_files(spark: SparkSession, stage_root: str, prefix: str) -> Dat
     return _explode_lines(files, stage_uri)
 
 
+def stream_stage_lines(spark: SparkSession, stage_root: str, prefix: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of the files under a feed's prefix as a stream, ``path, landing_day, line``.
+
+    Files are read line by line, so a large file splits across tasks. Each file is read once,
+    in the micro-batch after it appears, however old its modification time; which files were
+    read is kept in the stream's checkpoint. Blank lines carry no record and are skipped.
+    """
+    stage_uri = storage.qualified(spark, stage_root)
+    reader = (
+        spark.readStream.format("text")
+        .option("recursiveFileLookup", True)
+        .option("maxFileAge", NO_FILE_AGE_LIMIT)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rel = F.expr(f"substring(_metadata.file_path, {len(stage_uri) + 2})")
+    return (
+        reader.load(f"{stage_root.rstrip('/')}/{prefix}")
+        .select(rel.alias("path"), F.col("value").alias("line"))
+        .where(F.trim(F.col("line")) != "")
+        .select("path", landing_day_of_path(F.col("path")).alias("landing_day"), "line")
+    )
+
+
 def with_records(lines: DataFrame) -> DataFrame:
     """Add ``record`` (canonical JSON, failing the job on a line that is not an object) and
     ``id`` (the merge key)."""
@@ -102,6 +127,14 @@ def with_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def scan_stage(spark: SparkSession, stage_root: str, prefix: str) -> DataFrame:
+    """``(path, line_no, record)`` for every line of every file under ``<stage_root>/<prefix>``.
+
+    Fails the job on a line that is not one JSON object; duplicate lines give duplicate rows.
+    """
+    return with_records(read_stage_files(spark, stage_root, prefix)).select("path", "line_no", "record")
+
+
 def files_landed_between(lines: DataFrame, after, until) -> DataFrame:
     """Lines of the files that landed in ``(after, until]``; modification time plays no part.
 
