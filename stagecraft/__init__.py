@@ -11,6 +11,14 @@ Everything runs as Spark DataFrame jobs:
 * ``streaming`` the day-by-day incremental load over a stream of staged files.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from stagecraft.feeds import FEEDS, Feed, feed
 
+# Python functions that run on executors (pandas UDFs, mapInPandas) are shipped with the job by
+# value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["FEEDS", "Feed", "feed"]

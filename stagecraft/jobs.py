@@ -100,6 +100,48 @@ def reload_dump(spark: SparkSession, tables_dir: str, name: str = "call",
 
 # -- reports over the stage and the stores ----------------------------------------------------
 
+# Reference SQL (DuckDB, with each table registered as a view under its name) stating what some
+# of the reports below return; the tests compare the Spark jobs with it.
+
+_ALL_FEED_LINES_SQL = """
+    SELECT 'call' AS feed, * FROM call_feed
+    UNION ALL SELECT 'extension', * FROM extension_feed
+    UNION ALL SELECT 'ivr_call', * FROM ivr_call_feed
+    UNION ALL SELECT 'ivr_extension', * FROM ivr_extension_feed
+"""
+
+# The merge key of every staged call line: the ``id`` field as text, null when missing or null.
+EXTRACT_CALL_KEYS_SQL = """
+SELECT path, line_no,
+       CASE WHEN json_type(line, '$.id') = 'NULL' THEN NULL
+            ELSE json_extract_string(line, '$.id') END AS id
+FROM call_feed
+"""
+
+# Line texts occurring on two or more rows of a feed, with their copies and distinct files.
+DUPLICATE_LINES_SQL = f"""
+SELECT feed, line, count(*) AS copies, count(DISTINCT path) AS files
+FROM ({_ALL_FEED_LINES_SQL}) AS lines
+GROUP BY feed, line
+HAVING count(*) >= 2
+"""
+
+# Files whose modification time lies more than seven days before their landing.
+LATE_MODIFIED_FILES_SQL = f"""
+SELECT feed, path, landed_at, modified_at, count(*) AS lines
+FROM ({_ALL_FEED_LINES_SQL}) AS lines
+WHERE modified_at < landed_at - INTERVAL 7 DAY
+GROUP BY feed, path, landed_at, modified_at
+"""
+
+# Paths listed two or more times, with their first and last listing position.
+REPEATED_LISTING_PATHS_SQL = """
+SELECT path, count(*) AS listings, min(position) AS first_position, max(position) AS last_position
+FROM source_files
+GROUP BY path
+HAVING count(*) >= 2
+"""
+
 # References from payload fields to the feed whose keys they name.
 REFERENCES = [
     ("call", "extension.id", "extension", "extension.id"),
