@@ -62,28 +62,8 @@ def read_stage_files(spark: SparkSession, stage_root: str, prefix: str) -> DataF
     """
     stage_uri = storage.qualified(spark, stage_root)
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(f"{stage_root.rstrip('/')}/{prefix}")
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            "value",
-        )
-    )
-    return _explode_lines(files, stage_uri)
-
-
-def stream_stage_files(spark: SparkSession, stage_root: str, prefix: str) -> DataFrame:
-    """The files under a feed's prefix as a stream: each file is read once, in the micro-batch
-    after it appears, however old its modification time."""
-    stage_uri = storage.qualified(spark, stage_root)
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("maxFileAge", NO_FILE_AGE_LIMIT)
-        .load(f"{stage_root.rstrip('/')}/{prefix}")
+        spark.read.option("recursiveFileLookup", True)
+        .text(f"{stage_root.rstrip('/')}/{prefix}", wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
