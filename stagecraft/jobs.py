@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stagecraft.feeds import FEEDS, Feed, feed
 from stagecraft.operators import lint, merge, profiles
-from stagecraft.plans import feed_load, lint_report
+from stagecraft.plans import export, feed_load, lint_report
 from stagecraft.sources import source_files, stage, storage
 from stagecraft.sources.stage import read_feed_table
 
@@ -98,6 +98,17 @@ def reload_dump(spark: SparkSession, tables_dir: str, name: str = "call",
     return dump.select("record", "loaded_at")
 
 
+def extract_telephony_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export every feed's records to a fresh stage as JSON Lines files by landing day.
+
+    The records come from the feed tables, which hold what the telephony service delivered.
+    Returns the staged files: ``feed, path, landing_day, lines``.
+    """
+    exports = labelled_lines(spark, tables_dir).select("feed", "landed_at", "line")
+    stage_root = storage.new_work_dir(spark, "stage")
+    return export.export_to_stage(spark, exports, stage_root, list(FEEDS))
+
+
 # -- reports over the stage and the stores ----------------------------------------------------
 
 # Reference SQL (DuckDB, with each table registered as a view under its name) stating what some
