@@ -26,7 +26,7 @@ def keyed(lines: DataFrame) -> DataFrame:
     canon = records.canonical(v)
     return (
         lines.withColumn("record", F.when(records.is_object_text(canon), canon))
-        .withColumn("id", records.record_key(F.col("record")))
+        .withColumn("id", F.when(records.is_object_text(canon), records.key_of_variant(v)))
         .withColumn("day", records.utc_day("landed_at"))
     )
 

@@ -103,7 +103,7 @@ def with_records(lines: DataFrame) -> DataFrame:
     ``id`` (the merge key)."""
     where = F.concat_ws(":", F.col("path"), F.col("line_no").cast("string"))
     return lines.withColumn("record", records.checked_record(F.col("line"), where)).withColumn(
-        "id", records.record_key(F.col("record"))
+        "id", records.key_of_variant(records.parse(F.col("line")))
     )
 
 
