@@ -9,7 +9,7 @@ all deduplication, grouping and comparison in this library runs on it, JVM-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,17 +28,23 @@ def is_object_text(canon: Column) -> Column:
     return canon.startswith("{")
 
 
-def checked_record(line: Column | str, where: Column | None = None) -> Column:
-    """Canonical record of a line; evaluating it fails the job on a line that is not an object.
+def with_record_and_key(df: DataFrame, line: str = "line", where: Column | None = None) -> DataFrame:
+    """Add ``record`` (canonical JSON object text) and ``id`` (its merge key) from a line column.
 
-    The check lives inside the record expression itself, so no plan can use the record while
-    skipping the check, and no separate validation pass over the data is needed.
+    Each line is parsed once: the parsed value is its own column, used by both the canonical
+    text and the key, so the optimizer keeps one parse per row rather than inlining it into
+    every use. Without ``where`` a line that is not a JSON object gets a null record and key;
+    with it, such a line fails the job, the message naming the line by ``where``.
     """
-    canon = canonical(parse(line))
-    context = where if where is not None else F.lit("")
-    return F.when(canon.isNotNull() & is_object_text(canon), canon).otherwise(
-        F.raise_error(F.concat(F.lit("staged line is not a JSON object: "), context))
-    )
+    parsed = df.withColumn("_value", parse(F.col(line))).withColumn("_text", canonical(F.col("_value")))
+    is_object = F.col("_text").isNotNull() & is_object_text(F.col("_text"))
+    if where is None:
+        record = F.when(is_object, F.col("_text"))
+    else:
+        record = F.when(is_object, F.col("_text")).otherwise(
+            F.raise_error(F.concat(F.lit("staged line is not a JSON object: "), where)))
+    return parsed.withColumn("record", record).withColumn(
+        "id", F.when(is_object, key_of_variant(F.col("_value")))).drop("_value", "_text")
 
 
 def record_key(record: Column | str) -> Column:

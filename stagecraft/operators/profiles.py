@@ -22,13 +22,7 @@ def label_lines(lines: DataFrame, feed: str) -> DataFrame:
 
 def keyed(lines: DataFrame) -> DataFrame:
     """Add tolerant ``record`` (canonical JSON, null when not an object), ``id`` and ``day``."""
-    v = records.parse(F.col("line"))
-    canon = records.canonical(v)
-    return (
-        lines.withColumn("record", F.when(records.is_object_text(canon), canon))
-        .withColumn("id", F.when(records.is_object_text(canon), records.key_of_variant(v)))
-        .withColumn("day", records.utc_day("landed_at"))
-    )
+    return records.with_record_and_key(lines).withColumn("day", records.utc_day("landed_at"))
 
 
 # -- keys -------------------------------------------------------------------------------------
@@ -236,7 +230,9 @@ def merge_preview(lines: DataFrame, stores: DataFrame, feeds: dict[str, bool]) -
 
     ``feeds`` maps each feed name to True when it upserts, False when it only inserts.
     """
-    batch = _batch(lines)
+    # The batch feeds the key counts, the conflict check and the inserts; writing it once to the
+    # shared checkpoint folder parses each line once and cuts the lineage for the three joins.
+    batch = _batch(lines).checkpoint()
     store = stores.withColumnRenamed("store_feed", "feed")
     out = None
     for name, upsert in sorted(feeds.items()):
@@ -248,26 +244,28 @@ def merge_preview(lines: DataFrame, stores: DataFrame, feeds: dict[str, bool]) -
 
 
 def merge_counts(lines: DataFrame, stores: DataFrame, upsert_feeds: set[str]) -> DataFrame:
-    """Dry-run totals per feed: lines, distinct records, inserts, updates, conflicting keys."""
-    batch = _batch(lines)
+    """Dry-run totals per feed: lines, distinct records, inserts, updates, conflicting keys.
+
+    One pass over the lines: distinct records are counted per key, each key is matched once
+    against the store's key counts, and everything else is a sum over keys.
+    """
+    per_key = _batch(lines).groupBy("feed", "id").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("lines").alias("lines"))
     store_ids = stores.withColumnRenamed("store_feed", "feed").where(F.col("id").isNotNull()).groupBy(
         "feed", "id").agg(F.count(F.lit(1)).alias("store_rows"))
-    keys = batch.where(F.col("id").isNotNull()).groupBy("feed", "id").agg(F.count(F.lit(1)).alias("records"))
-    matched = keys.join(store_ids, ["feed", "id"])
+    matched = F.col("store_rows").isNotNull()
     upsert = F.col("feed").isin(sorted(upsert_feeds))
-    per_feed_match = matched.groupBy("feed").agg(
-        F.sum(F.when(upsert, F.col("store_rows")).otherwise(0)).alias("updated"),
-        F.sum(F.when(upsert & (F.col("records") > 1), 1).otherwise(0)).alias("conflict_keys"),
-        F.sum("records").alias("matched_records"),
-    )
-    totals = batch.groupBy("feed").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("distinct_records"))
-    return totals.join(per_feed_match, "feed", "left").select(
-        "feed",
-        F.col("lines").cast("bigint"),
-        "distinct_records",
-        (F.col("distinct_records") - F.coalesce("matched_records", F.lit(0))).cast("bigint").alias("inserted"),
-        F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"),
-        F.coalesce("conflict_keys", F.lit(0)).cast("bigint").alias("conflict_keys"),
+    zero = F.lit(0).cast("bigint")
+    return (
+        per_key.join(store_ids, ["feed", "id"], "left")
+        .groupBy("feed")
+        .agg(
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("records").cast("bigint").alias("distinct_records"),
+            F.sum(F.when(~matched, F.col("records")).otherwise(zero)).cast("bigint").alias("inserted"),
+            F.sum(F.when(matched & upsert, F.col("store_rows")).otherwise(zero)).cast("bigint").alias("updated"),
+            F.count_if(matched & upsert & (F.col("records") > 1)).cast("bigint").alias("conflict_keys"),
+        )
     )
 
 

@@ -102,9 +102,7 @@ def with_records(lines: DataFrame) -> DataFrame:
     """Add ``record`` (canonical JSON, failing the job on a line that is not an object) and
     ``id`` (the merge key)."""
     where = F.concat_ws(":", F.col("path"), F.col("line_no").cast("string"))
-    return lines.withColumn("record", records.checked_record(F.col("line"), where)).withColumn(
-        "id", records.key_of_variant(records.parse(F.col("line")))
-    )
+    return records.with_record_and_key(lines, "line", where)
 
 
 def scan_stage(spark: SparkSession, stage_root: str, prefix: str) -> DataFrame:
