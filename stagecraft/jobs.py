@@ -145,6 +145,47 @@ WHERE modified_at < landed_at - INTERVAL 7 DAY
 GROUP BY feed, path, landed_at, modified_at
 """
 
+# Files repeating an earlier file's whole content (line texts in order) within a feed, with the
+# original (earliest landing, then smallest path) and whole seconds since the original landed.
+RESENT_FILES_SQL = f"""
+WITH files AS (
+    SELECT feed, path, min(landed_at) AS landed_at, count(*) AS lines,
+           string_agg(line, chr(10) ORDER BY line_no) AS content
+    FROM ({_ALL_FEED_LINES_SQL}) AS lines
+    GROUP BY feed, path
+), grouped AS (
+    SELECT *,
+           first_value(path) OVER (PARTITION BY feed, content ORDER BY landed_at, path) AS original_path,
+           first_value(landed_at) OVER (PARTITION BY feed, content ORDER BY landed_at, path) AS original_landed,
+           count(*) OVER (PARTITION BY feed, content) AS copies
+    FROM files
+)
+SELECT feed, path, original_path, lines,
+       CAST(floor(epoch(landed_at) - epoch(original_landed)) AS BIGINT) AS landed_after
+FROM grouped
+WHERE copies >= 2 AND path <> original_path
+"""
+
+# Lines whose key field is spelled in another case, missing, JSON null, or padded with white space.
+KEY_ANOMALIES_SQL = f"""
+WITH k AS (
+    SELECT feed, path, line_no, line, json_keys(line) AS names FROM ({_ALL_FEED_LINES_SQL}) AS lines
+)
+SELECT feed, path, line_no, anomaly FROM (
+    SELECT feed, path, line_no,
+           CASE WHEN NOT list_contains(names, 'id') AND list_contains(list_transform(names, lambda n: lower(n)), 'id')
+                    THEN 'other_case'
+                WHEN NOT list_contains(names, 'id') THEN 'missing'
+                WHEN json_type(line, '$.id') = 'NULL' THEN 'null'
+                WHEN json_type(line, '$.id') = 'VARCHAR'
+                     AND regexp_matches(json_extract_string(line, '$.id'),
+                                        '^[\\s\\p{{Z}}\\x0B\\x{{85}}]|[\\s\\p{{Z}}\\x0B\\x{{85}}]$')
+                    THEN 'padded'
+           END AS anomaly
+    FROM k
+) WHERE anomaly IS NOT NULL
+"""
+
 # Paths listed two or more times, with their first and last listing position.
 REPEATED_LISTING_PATHS_SQL = """
 SELECT path, count(*) AS listings, min(position) AS first_position, max(position) AS last_position

@@ -37,6 +37,8 @@ def rows_of(cursor_rows):
     (jobs.duplicate_lines, jobs.DUPLICATE_LINES_SQL),
     (jobs.late_modified_files, jobs.LATE_MODIFIED_FILES_SQL),
     (jobs.repeated_listing_paths, jobs.REPEATED_LISTING_PATHS_SQL),
+    (jobs.resent_files, jobs.RESENT_FILES_SQL),
+    (jobs.key_anomalies, jobs.KEY_ANOMALIES_SQL),
 ])
 def test_matches_reference_sql(spark, duck, tables_dir, job, sql):
     got = job(spark, tables_dir)
