@@ -1,9 +1,9 @@
 """The audit log: one entry as each load starts and one as it ends.
 
 The log is a Parquet table partitioned by ``table_name``, ``run`` and ``phase`` (``start`` or
-``end``). Writes replace only the partitions they touch (dynamic partition overwrite), so a
-retried run leaves exactly one start and one end entry, and a multi-day run writes all its
-entries in one job.
+``end``). Each entry is written straight into its own partition folder, replacing whatever an
+earlier attempt of the same run left there, so a retried run keeps exactly one start and one end
+entry and no write ever touches another run's entries.
 """
 
 from __future__ import annotations
@@ -36,17 +36,13 @@ class AuditLog:
               rows_distinct: int | None = None, rows_inserted: int | None = None,
               rows_updated: int | None = None, error: str | None = None,
               task_id: str | None = None) -> None:
-        row = (table_name, run_id, run_date, phase, status, rows_loaded, rows_distinct,
-               rows_inserted, rows_updated, error, self.pipeline_id, task_id or table_name.lower(),
-               dt.datetime.now(dt.timezone.utc))
-        self.write_rows(self.spark.createDataFrame([row], AUDIT_SCHEMA))
-
-    def write_rows(self, rows: DataFrame) -> None:
-        """Write entries with all of :data:`AUDIT_COLUMNS`, replacing entries of the same runs."""
-        (rows.select(*AUDIT_COLUMNS).withColumnRenamed("run_id", "run")
-         .repartition("table_name", "run", "phase")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table_name", "run", "phase").parquet(self.root))
+        """Write one entry into its own partition folder, replacing an earlier attempt's entry."""
+        row = (run_date, status, rows_loaded, rows_distinct, rows_inserted, rows_updated, error,
+               self.pipeline_id, task_id or table_name.lower(), dt.datetime.now(dt.timezone.utc))
+        schema = ", ".join(c for c in AUDIT_SCHEMA.split(", ")
+                           if c.split(" ")[0] not in ("table_name", "run_id", "phase"))
+        path = f"{self.root}/table_name={table_name}/run={run_id}/phase={phase}"
+        self.spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(path)
 
     def read(self) -> DataFrame:
         if not storage.exists(self.spark, self.root):
