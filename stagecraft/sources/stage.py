@@ -24,7 +24,21 @@ NO_FILE_AGE_LIMIT = "36500d"
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     """A table of staged lines, as listed by a stage inventory."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread(spark.read.parquet(path).select(*LINE_COLUMNS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when it comes in fewer pieces than the cluster has cores.
+
+    Parsing JSON is the costly step of every load and report. A table stored as one or two
+    unsplittable pieces would parse on one or two cores; a round-robin spread costs one small
+    shuffle and lets every core parse. Inputs already in many pieces are returned unchanged.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def landing_day_of_path(path: Column) -> Column:
