@@ -47,19 +47,29 @@ def batch_keys(batch: DataFrame) -> DataFrame:
     )
 
 
+def matched_ids(store_ids: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct store ids that equal one of ``keys``' ids.
+
+    The store is the large side and the batch keys the small one, so the store's ids are
+    semi-joined against the keys: when the keys are small enough to broadcast (Spark decides
+    from their size) the store's id column is scanned once and never shuffled, and the result
+    is no larger than the batch.
+    """
+    return store_ids.select("id").join(keys.select("id"), on="id", how="left_semi").distinct()
+
+
 def new_rows(store_ids: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch records to insert: null keys, and keys that match no store id."""
     keyless = batch.where(F.col("id").isNull())
-    unmatched = batch.where(F.col("id").isNotNull()).join(
-        store_ids.select("id"), on="id", how="left_anti"
-    )
+    keyed = batch.where(F.col("id").isNotNull())
+    unmatched = keyed.join(matched_ids(store_ids, keyed), on="id", how="left_anti")
     return keyless.unionByName(unmatched).select("id", "record")
 
 
 def conflicting_keys(store_ids: DataFrame, keys: DataFrame) -> DataFrame:
     """Store ids matched by two or more different batch records (these block an upsert)."""
     return keys.where(F.col("records") > 1).join(
-        store_ids.select("id").distinct(), on="id", how="left_semi"
+        matched_ids(store_ids, keys.where(F.col("records") > 1)), on="id", how="left_semi"
     )
 
 
