@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.feeds import FEEDS, Feed, feed
-from stagecraft.operators import lint, merge, profiles
+from stagecraft.functions import records
+from stagecraft.operators import day_runs, lint, merge, profiles
 from stagecraft.plans import export, feed_load, lint_report
 from stagecraft.sources import source_files, stage, storage
 from stagecraft.sources.stage import read_feed_table
@@ -63,6 +64,30 @@ def load_ivr_extensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_one_feed(spark, tables_dir, "ivr_extension")
 
 
+def upsert_day_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why day-by-day upsert runs fail: per feed and landing day, the keys that blocked the run.
+
+    Replays the extension and IVR menu feeds one landing day at a time against their stores
+    (by the rules of the incremental loads) and lists, for each failed day, every stored key
+    that two or more different records of that day carry.
+    """
+    out = None
+    for name, f in FEEDS.items():
+        if not f.upsert:
+            continue
+        lines = feed_lines(spark, tables_dir, f).select(
+            records.utc_day("landed_at").alias("landing_day"), "line")
+        work = storage.new_work_dir(spark, f"conflicts-{name}")
+        storage.write_committed(day_runs.day_records(lines), work)
+        drecs = spark.read.schema(day_runs.DAY_RECORDS_SCHEMA).parquet(work)
+        store = spark.read.parquet(table_path(tables_dir, f.store_table)).select("id", "record")
+        _, outcome, _ = day_runs.plan_runs(drecs, store, upsert=True)
+        rows = day_runs.blocking_keys(drecs, store, outcome).select(
+            F.lit(name).alias("feed"), F.col("day").alias("run_date"), "id", "records", "store_rows")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def store_divergence(name: str, full: DataFrame, daily: DataFrame) -> DataFrame:
     """Pairs (id, record) held a different number of times by two versions of a store."""
     f = full.groupBy("id", "record").agg(F.count(F.lit(1)).alias("full_rows")).alias("f")
