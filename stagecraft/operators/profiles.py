@@ -9,7 +9,7 @@ carries a tenth of all calls) therefore never gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagecraft.functions import json_paths, records
@@ -180,17 +180,23 @@ def resent_files(lines: DataFrame) -> DataFrame:
     Each file gets an order-sensitive fingerprint built by aggregation (hashes of
     ``(line_no, line)`` folded with XOR and summed), so no file's lines are ever collected in
     one place. Within a fingerprint group every file is paired with the group's original only,
-    and the pair is then confirmed line by line with a join, so equality is exact.
+    and the pair is then confirmed line by line with a join, so equality is exact. The original
+    (earliest landing, then smallest path) is found by a map-side-combined aggregate rather than
+    a window, so a large group of identical files is never ranked inside one task.
     """
     h1 = F.xxhash64("line_no", "line")
     h2 = F.hash("line_no", "line").cast("decimal(38,0)")
     files = lines.groupBy("feed", "path", "landed_at").agg(
         F.count(F.lit(1)).alias("lines"), F.bit_xor(h1).alias("fx"), F.sum(h2).alias("fs"))
-    w = Window.partitionBy("feed", "lines", "fx", "fs").orderBy("landed_at", "path")
-    ranked = files.withColumn("_r", F.row_number().over(w)).withColumn(
-        "original_path", F.first("path").over(w)).withColumn("original_landed", F.first("landed_at").over(w))
-    copies = ranked.where(F.col("_r") > 1).select("feed", "path", "original_path", "lines", "landed_at",
-                                                   "original_landed")
+    group = ["feed", "lines", "fx", "fs"]
+    originals = (
+        files.groupBy(*group)
+        .agg(F.min(F.struct("landed_at", "path")).alias("_o"), F.count(F.lit(1)).alias("_files"))
+        .where(F.col("_files") > 1)
+        .select(*group, F.col("_o.path").alias("original_path"), F.col("_o.landed_at").alias("original_landed"))
+    )
+    copies = files.join(originals, group).where(F.col("path") != F.col("original_path")).select(
+        "feed", "path", "original_path", "lines", "landed_at", "original_landed")
     a = lines.select("feed", "path", "line_no", F.col("line").alias("a_line"))
     b = lines.select("feed", F.col("path").alias("original_path"), "line_no", F.col("line").alias("b_line"))
     pairs = copies.select("feed", "path", "original_path")

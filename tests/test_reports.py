@@ -59,3 +59,32 @@ def test_full_stage_insert_only_load(spark, duck, tables_dir):
         batch.add((None if key is None else str(key), json.dumps(rec, sort_keys=True)))
     added = [(k, r) for k, r in batch if k is None or k not in ids]
     assert got == sorted((k or "", r) for k, r in store + added)
+
+
+def test_resent_files_with_a_large_group_of_copies(spark):
+    """Many files share one content; a reordered copy and a one-line prefix are not resends."""
+    from stagecraft.operators import profiles
+
+    t0 = dt.datetime(2026, 11, 1, 8, 0, 0)
+    content = ['{"id": "a"}', '{"id": "b"}', '{"id": "b"}']
+    files = {f"call/dt=2026-11-01/f{i:02d}.jsonl": (t0 + dt.timedelta(minutes=i), content) for i in range(12)}
+    files["call/dt=2026-11-01/reordered.jsonl"] = (t0, list(reversed(content)))
+    files["call/dt=2026-11-01/prefix.jsonl"] = (t0, content[:1])
+    files["call/dt=2026-11-02/tie-b.jsonl"] = (t0 + dt.timedelta(days=1), ['{"id": "z"}'])
+    files["call/dt=2026-11-02/tie-a.jsonl"] = (t0 + dt.timedelta(days=1), ['{"id": "z"}'])
+    rows = [("call", path, landed, i + 1, line)
+            for path, (landed, body) in files.items() for i, line in enumerate(body)]
+    lines = spark.createDataFrame(rows, "feed string, path string, landed_at timestamp, line_no int, line string")
+
+    by_content = {}
+    for path, (landed, body) in files.items():
+        by_content.setdefault(tuple(body), []).append((landed, path))
+    want = []
+    for body, group in by_content.items():
+        original_landed, original = min(group)
+        for landed, path in group:
+            if path != original:
+                want.append(("call", path, original, len(body), int((landed - original_landed).total_seconds())))
+    got = [tuple(r) for r in profiles.resent_files(lines).collect()]
+    assert sorted(got) == sorted(want)
+    assert len(want) == 12
