@@ -115,3 +115,108 @@ def test_merge_preview_actions(spark, tables_dir, lines, stores):
             assert got[(name, "keep")] == len(st) - conflict - update
         else:
             assert got[(name, "keep")] == len(st)
+
+
+def ref_text(value):
+    if value is None:
+        return None
+    return value if isinstance(value, str) else json.dumps(value)
+
+
+def field(obj, *names):
+    for name in names:
+        if not isinstance(obj, dict):
+            return None
+        obj = obj.get(name)
+    return obj
+
+
+def test_dangling_references(spark, tables_dir, lines, stores):
+    keys = {}
+    for target in ("extension", "ivr_extension"):
+        feed_keys = set(lines[lines.feed == target].key.dropna())
+        keys[target] = feed_keys | set(stores[target].id.dropna())
+    want = collections.Counter()
+    for r in lines.itertuples():
+        rec = json.loads(r.line)
+        refs = []
+        if r.feed == "call":
+            refs.append(("extension.id", "extension", field(rec, "extension", "id")))
+        if r.feed == "ivr_call":
+            refs.append(("transferTo.extensionId", "extension", field(rec, "transferTo", "extensionId")))
+            refs.append(("ivrMenu.id", "ivr_extension", field(rec, "ivrMenu", "id")))
+        if r.feed == "ivr_extension" and isinstance(rec.get("actions"), list):
+            ids = {ref_text(field(a, "extension", "id")) for a in rec["actions"]}
+            refs += [("actions[].extension.id", "extension", i) for i in ids]
+        for path, target, value in refs:
+            value = ref_text(value)
+            if value is not None and value not in keys[target]:
+                want[(r.feed, path, value)] += 1
+    got = {(r.feed, r.field_path, r.ref_id): r.lines for r in jobs.dangling_references(spark, tables_dir).collect()}
+    assert got == dict(want)
+
+
+def naive_utc(ts):
+    ts = pd.Timestamp(ts)
+    return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo is not None else ts
+
+
+def test_upsert_conflicts(spark, tables_dir, lines, stores):
+    want = {}
+    for name, f in FEEDS.items():
+        if not f.upsert:
+            continue
+        store_ids = collections.Counter(stores[name].id.dropna())
+        mine = lines[(lines.feed == name) & lines.key.notna()]
+        for key, g in mine.groupby("key"):
+            if g.rec.nunique() >= 2 and key in store_ids:
+                want[(name, key)] = (g.rec.nunique(), store_ids[key], naive_utc(g.landed_at.min()),
+                                     naive_utc(g.landed_at.max()))
+    got = {(r.feed, r.id): (r.records, r.store_rows, naive_utc(r.first_landed), naive_utc(r.last_landed))
+           for r in jobs.upsert_conflicts(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_upsert_field_changes(spark, tables_dir, lines, stores):
+    def same(a, b):
+        return json.dumps(a, sort_keys=True) == json.dumps(b, sort_keys=True)
+
+    want = set()
+    for name, f in FEEDS.items():
+        if not f.upsert:
+            continue
+        store = stores[name].dropna(subset=["id"])
+        one_store = {k: g.record.iloc[0] for k, g in store.groupby("id") if len(g) == 1}
+        mine = lines[(lines.feed == name) & lines.key.notna()]
+        for key, g in mine.groupby("key"):
+            recs = set(g.rec)
+            if len(recs) != 1 or key not in one_store:
+                continue
+            new, old = json.loads(recs.pop()), json.loads(one_store[key])
+            for fld in set(new) | set(old):
+                if fld not in old:
+                    want.add((name, key, fld, "added"))
+                elif fld not in new:
+                    want.add((name, key, fld, "removed"))
+                elif not same(new[fld], old[fld]):
+                    want.add((name, key, fld, "changed"))
+    got = {tuple(r) for r in jobs.upsert_field_changes(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_new_files_since_windows_give_each_file_once(spark, tables_dir, lines):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    cuts = [dt.datetime(2026, 9, 1, tzinfo=utc), dt.datetime(2026, 11, 1, tzinfo=utc),
+            dt.datetime(2026, 11, 8, tzinfo=utc), dt.datetime(2027, 2, 1, tzinfo=utc)]
+    calls = lines[lines.feed == "call"]
+    seen = []
+    for a, b in zip(cuts, cuts[1:]):
+        got = jobs.new_files_since(spark, tables_dir, "call", a, b).collect()
+        landed = calls.landed_at.dt.tz_localize("UTC") if calls.landed_at.dt.tz is None else calls.landed_at
+        mine = calls[(landed > pd.Timestamp(a)) & (landed <= pd.Timestamp(b))]
+        assert sorted((r.path, r.line_no, canon(r.record)) for r in got) == sorted(
+            zip(mine.path, mine.line_no, mine.rec))
+        seen += [(r.path, r.line_no) for r in got]
+    assert sorted(seen) == sorted(zip(calls.path, calls.line_no))
