@@ -220,3 +220,42 @@ def test_new_files_since_windows_give_each_file_once(spark, tables_dir, lines):
             zip(mine.path, mine.line_no, mine.rec))
         seen += [(r.path, r.line_no) for r in got]
     assert sorted(seen) == sorted(zip(calls.path, calls.line_no))
+
+
+def test_dangling_references_on_made_up_rows(spark):
+    """Numeric and text keys meet, null and missing references are skipped, a reference repeated
+    in one line counts that line once, and store ids count as keys."""
+    import datetime as dt
+
+    from stagecraft.operators import profiles
+
+    t = dt.datetime(2026, 11, 2, 9, 0, 0)
+    feed_rows = [
+        ("extension", '{"id": 7, "name": "a"}'),
+        ("extension", '{"id": "8"}'),
+        ("extension", '{"name": "no key"}'),
+        ("ivr_extension", '{"id": 50}'),
+        ("call", '{"id": "c1", "extension": {"id": "7"}}'),
+        ("call", '{"id": "c2", "extension": {"id": 9}}'),
+        ("call", '{"id": "c3", "extension": {"id": 9}}'),
+        ("call", '{"id": "c4", "extension": {"id": null}}'),
+        ("call", '{"id": "c5"}'),
+        ("call", '{"id": "c6", "extension": {"id": 11}}'),
+        ("ivr_call", '{"id": 1, "ivrMenu": {"id": 50}, "transferTo": {"extensionId": 8}}'),
+        ("ivr_call", '{"id": 2, "ivrMenu": {"id": "51"}, "transferTo": {"extensionId": "12"}}'),
+        ("ivr_extension", '{"id": 52, "actions": [{"extension": {"id": 13}}, {"extension": {"id": 13}},'
+                          ' {"extension": {"id": 7}}, {"action": "Hangup"}]}'),
+    ]
+    lines = spark.createDataFrame(
+        [(f, f"{f}/dt=2026-11-02/x.jsonl", t, i + 1, line) for i, (f, line) in enumerate(feed_rows)],
+        "feed string, path string, landed_at timestamp, line_no int, line string")
+    stores = spark.createDataFrame(
+        [("EXTENSIONS", "extension", "11", '{"id": 11}'), ("EXTENSIONS", "extension", None, "{}")],
+        "store string, store_feed string, id string, record string")
+    got = {tuple(r) for r in profiles.dangling_references(lines, stores, jobs.REFERENCES).collect()}
+    assert got == {
+        ("call", "extension.id", "9", 2),
+        ("ivr_call", "ivrMenu.id", "51", 1),
+        ("ivr_call", "transferTo.extensionId", "12", 1),
+        ("ivr_extension", "actions[].extension.id", "13", 1),
+    }
