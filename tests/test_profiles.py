@@ -259,3 +259,39 @@ def test_dangling_references_on_made_up_rows(spark):
         ("ivr_call", "transferTo.extensionId", "12", 1),
         ("ivr_extension", "actions[].extension.id", "13", 1),
     }
+
+
+def json_kind(value):
+    if isinstance(value, dict):
+        return "object"
+    if isinstance(value, list):
+        return "array"
+    if isinstance(value, str):
+        return "string"
+    if isinstance(value, bool):
+        return "boolean"
+    if value is None:
+        return "null"
+    return "number"
+
+
+def field_paths(value, path="", out=None):
+    out = set() if out is None else out
+    if path:
+        out.add((path, json_kind(value)))
+    if isinstance(value, dict):
+        for name, inner in value.items():
+            field_paths(inner, f"{path}.{name}" if path else name, out)
+    elif isinstance(value, list):
+        for inner in value:
+            field_paths(inner, f"{path}[]", out)
+    return out
+
+
+def test_feed_field_paths(spark, tables_dir, lines):
+    want = collections.Counter()
+    for r in lines.itertuples():
+        for path, kind in field_paths(json.loads(r.line)):
+            want[(r.feed, path, kind)] += 1
+    got = {(r.feed, r.field_path, r.kind): r.lines for r in jobs.feed_field_paths(spark, tables_dir).collect()}
+    assert got == dict(want)
