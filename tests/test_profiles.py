@@ -295,3 +295,15 @@ def test_feed_field_paths(spark, tables_dir, lines):
             want[(r.feed, path, kind)] += 1
     got = {(r.feed, r.field_path, r.kind): r.lines for r in jobs.feed_field_paths(spark, tables_dir).collect()}
     assert got == dict(want)
+
+
+def test_schema_drift_by_day(spark, tables_dir, lines):
+    days, kinds = collections.defaultdict(set), collections.defaultdict(set)
+    for r in lines.itertuples():
+        for path, kind in field_paths(json.loads(r.line)):
+            days[(r.feed, path)].add(r.day)
+            kinds[(r.feed, path)].add(kind)
+    want = {k: (min(d), max(d), len(d), sorted(kinds[k])) for k, d in days.items()}
+    got = {(r.feed, r.field_path): (r.first_day, r.last_day, r.days, list(r.kinds))
+           for r in jobs.schema_drift_by_day(spark, tables_dir).collect()}
+    assert got == want
