@@ -307,3 +307,24 @@ def test_schema_drift_by_day(spark, tables_dir, lines):
     got = {(r.feed, r.field_path): (r.first_day, r.last_day, r.days, list(r.kinds))
            for r in jobs.schema_drift_by_day(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_approx_distinct_keys_within_five_percent(spark, tables_dir, lines):
+    exact = {k: g.key.dropna().nunique() for k, g in lines.groupby(["feed", "day"])}
+    got = {(r.feed, r.day): r.approx_keys for r in jobs.approx_distinct_keys_by_day(spark, tables_dir).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert (got[k] == 0) if n == 0 else abs(got[k] - n) <= 0.05 * n
+
+
+def test_approx_line_length_quantiles_within_five_percent(spark, tables_dir, lines):
+    import math
+
+    got = {r.feed: r for r in jobs.approx_line_length_quantiles(spark, tables_dir).collect()}
+    assert set(got) == set(lines.feed)
+    for feed, g in lines.groupby("feed"):
+        lengths = sorted(len(s.encode("utf-8")) for s in g.line)
+        assert got[feed].max_length == lengths[-1]
+        for q, est in ((0.5, got[feed].p50), (0.9, got[feed].p90), (0.99, got[feed].p99)):
+            exact = lengths[max(math.ceil(q * len(lengths)) - 1, 0)]
+            assert abs(est - exact) <= 0.05 * exact
