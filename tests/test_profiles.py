@@ -328,3 +328,27 @@ def test_approx_line_length_quantiles_within_five_percent(spark, tables_dir, lin
         for q, est in ((0.5, got[feed].p50), (0.9, got[feed].p90), (0.99, got[feed].p99)):
             exact = lengths[max(math.ceil(q * len(lengths)) - 1, 0)]
             assert abs(est - exact) <= 0.05 * exact
+
+
+def test_upsert_day_conflicts_against_days_applied_in_turn(spark, tables_dir, lines, stores):
+    want = set()
+    for name, f in FEEDS.items():
+        if not f.upsert:
+            continue
+        store = collections.Counter(stores[name].id.dropna())
+        mine = lines[lines.feed == name]
+        for day, g in sorted(mine.groupby("day"), key=lambda item: item[0]):
+            by_key = collections.defaultdict(set)
+            for rec, key in zip(g.rec, g.key):
+                if key is not None:
+                    by_key[key].add(rec)
+            blocking = {k: len(v) for k, v in by_key.items() if len(v) > 1 and k in store}
+            if blocking:
+                want |= {(name, day, k, n, store[k]) for k, n in blocking.items()}
+                continue
+            for key, recs in by_key.items():
+                if key not in store:
+                    store[key] = len(recs)
+    got = {tuple(r) for r in jobs.upsert_day_conflicts(spark, tables_dir).collect()}
+    assert got == want
+    assert want
