@@ -30,9 +30,9 @@ def edit_distance(a: Column, b: Column, edits: int) -> Column:
     """
     width = 2 * edits + 1
     full, top = (1 << width) - 1, 1 << (width - 1)
-    rows, last = F.split(a, ""), F.length(a) - edits
 
-    def step(letter: Column, j: Column) -> Column:
+    def step(rows: Column, letter: Column, j: Column) -> Column:
+        last = F.size(rows) - edits
         same = sum((F.when(F.get(rows, j + (t - edits)) == letter, 1 << t).otherwise(0) for t in range(width)), F.lit(0))
         # Past the last row of the lowest diagonal, the distance is followed along that row.
         along = F.when(j < last, 0).otherwise(F.call_function("shiftright", F.lit(top), j - last + 1))
@@ -60,38 +60,78 @@ def edit_distance(a: Column, b: Column, edits: int) -> Column:
     start = F.struct(
         F.lit(((1 << (edits + 1)) - 1) << edits).alias("up"), F.lit(0).alias("down"), F.lit(edits).alias("far")
     )
-    return F.aggregate(F.transform(F.split(b, ""), step), start, moved, lambda s: s["far"])
 
+    def compared(rows: Column) -> Column:
+        steps = F.transform(F.split(b, ""), lambda letter, j: step(rows, letter, j))
+        return F.aggregate(steps, start, moved, lambda s: s["far"])
 
-def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of segment ``i`` of a line; the last ones take what is left over."""
-    size = F.floor(length / (edits + 1)).cast("int")
-    short = (edits + 1) - length % (edits + 1)
-    return i * size + F.greatest(F.lit(0), i - short) + 1, size + F.when(i >= short, 1).otherwise(0)
+    return _bind(F.split(a, ""), compared)
 
 
-def _key(line: Column, start: Column, size: Column, length: Column, i: int) -> Column:
-    return F.xxhash64(F.lit(i), length, F.substring(line, start, size))
+def may_be_near(a: Column, b: Column, edits: int, segments: int = 8) -> Column:
+    """Whether two strings can be within ``edits`` edits, told without going through their characters.
 
+    An edit touches one segment of ``a`` at most. All others lie in ``b``, moved by ``edits`` at most.
+    """
+    size = F.floor(F.length(a) / segments).cast("int")
+    kept = F.lit(0)
+    for i in range(segments):
+        around = F.substring(b, F.greatest(i * size + 1 - edits, F.lit(1)), size + 2 * edits)
+        kept += F.contains(around, F.substring(a, i * size + 1, size)).cast("int")
+    return kept >= segments - edits
+
+
+def _equal_run(most: Column, equal) -> Column:
+    """The largest n up to ``most`` for which the first n places are equal, found by halving.
+
+    ``equal(n, more)`` tells it for the ``more`` places after the first n.
+    """
+    halves = F.array(*(F.lit(1 << bit) for bit in range(16, -1, -1)))
+    return F.aggregate(halves, F.lit(0), lambda n, more: n + F.when((n + more <= most) & equal(n, more), more).otherwise(0))
+
+
+def between_equal_ends(a: Column, b: Column, edits: int) -> Column:
+    """Both strings, as ``a`` and ``b``, without their equal ends, which don't change the edit distance.
 
-def _own_keys(line: Column, edits: int) -> Column:
-    length = F.length(line)
-    return F.array(*(_key(line, *_segment(length, i, edits), length, i) for i in range(edits + 1)))
+    More than ``edits`` characters of each stay.
+    """
+    room = F.least(F.length(a), F.length(b)) - edits - 1
+
+    def end(text: Column, n: Column, more: Column) -> Column:
+        return F.substring(text, F.length(text) - n - more + 1, more)
+
+    def without(start: Column) -> Column:
+        stop = _equal_run(room - start, lambda n, more: end(a, n, more) == end(b, n, more))
+        return _bind(stop, lambda n: F.struct(*(F.substring(t, start + 1, F.length(t) - start - n).alias(c) for t, c in ((a, "a"), (b, "b")))))
+
+    return _bind(_equal_run(room, lambda n, more: F.substring(a, n + 1, more) == F.substring(b, n + 1, more)), without)
+
+
+def _keyed(distinct: DataFrame, places: list[tuple[int, int, int]], edits: int, name: str) -> DataFrame:
+    """A key of each distinct line for each of ``places``: how much shorter the other line is, the
+    number of that line's segment, and how far the segment has moved."""
+    length, i = F.length("line") - F.col("p.less"), F.col("p.i")
+    size, longer = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
+    short = (edits + 1) - longer  # the last segments take what is left over
+    start = i * size + F.greatest(F.lit(0), i - short) + 1 + F.col("p.move")
+    segment = F.substring("line", start, size + F.when(i >= short, 1).otherwise(0))
+    all_places = F.array(*(F.struct(F.lit(a).alias("less"), F.lit(b).alias("i"), F.lit(c).alias("move")) for a, b, c in places))
+    return distinct.select("id", "line", F.explode(all_places).alias("p")).select(
+        F.xxhash64(i, length, segment).alias("key"), F.col("id").alias(name)
+    )
 
 
-def _probe_keys(line: Column, edits: int) -> Column:
-    """The keys of lines as long, or up to ``edits`` shorter, that this line's substrings can match.
+def _probes(edits: int) -> list[tuple[int, int, int]]:
+    """Where segments of lines as long, or up to ``edits`` shorter, can lie in a line.
 
     A segment can have moved only by the edits before it, and the rest of the line by those after.
     """
-    keys = []
-    for less in range(edits + 1):
-        length = F.length(line) - less
-        for i in range(edits + 1):
-            start, size = _segment(length, i, edits)
-            for move in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
-                keys.append(F.when(start + move >= 1, _key(line, start + move, size, length, i)))
-    return F.array_compact(F.array(*keys))
+    return [
+        (less, i, move)
+        for less in range(edits + 1)
+        for i in range(edits + 1)
+        for move in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1)
+    ]
 
 
 def lines(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
@@ -123,15 +163,17 @@ def repeated_lines(
     at = F.struct("doc_id", "line_no", "doc_key")
     distinct = written(rows.groupBy("line").agg(F.min(at).alias("at")).withColumn("id", F.xxhash64("line")), "lines")
 
-    own = distinct.select(F.explode(_own_keys(F.col("line"), edits)).alias("key"), F.col("id").alias("a"))
-    probes = distinct.select(F.explode(_probe_keys(F.col("line"), edits)).alias("key"), F.col("id").alias("b"))
+    own = _keyed(distinct, [(0, i, 0) for i in range(edits + 1)], edits, "a")
+    probes = _keyed(distinct, _probes(edits), edits, "b")
     pairs = written(own.join(probes, "key").where("a <> b").select("a", "b").distinct(), "pairs")
 
     met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = written(distinct.join(met, "id"), "lines")
     a = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"), F.col("at").alias("at_a"))
     b = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"), F.col("at").alias("at_b"))
-    near = pairs.join(a, "a").join(b, "b").withColumn("edits", edit_distance(F.col("line_a"), F.col("line_b"), edits))
+    near = pairs.join(a, "a").join(b, "b").where(may_be_near(F.col("line_a"), F.col("line_b"), edits))
+    near = near.withColumn("rest", between_equal_ends(F.col("line_a"), F.col("line_b"), edits))
+    near = near.withColumn("edits", edit_distance(F.col("rest.a"), F.col("rest.b"), edits))
     near = near.where(F.col("edits") <= edits).select(
         F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("id"), F.struct(F.least("at_a", "at_b").alias("at"), "edits").alias("before")
     )
