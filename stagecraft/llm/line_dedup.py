@@ -3,9 +3,9 @@
 Two lines within ``edits`` edits of each other share a segment: cut one into ``edits`` + 1 segments,
 and each edit can touch only one of them. So every distinct line is indexed under its segments and
 its length, and looks itself up under those of its substrings that can be such a segment of a line
-as long or slightly shorter. Pairs that share one are checked by edit distance. That keeps only the
-few diagonals of the distance matrix that can matter, as bits of a number, and moves them on by one
-character at a time.
+as long or slightly shorter. Pairs that share one, and have nearly the same letters, are checked by
+edit distance. That keeps only the few diagonals of the distance matrix that can matter, as bits of
+a number, and moves them on by one character at a time.
 """
 
 from __future__ import annotations
@@ -68,6 +68,18 @@ def edit_distance(a: Column, b: Column, edits: int) -> Column:
     return _bind(F.split(a, ""), compared)
 
 
+def letter_counts(line: Column) -> Column:
+    """How often each of 27 characters occurs, in two bits each.
+
+    The bits are such that one more or one less changes one bit. So an edit changes two at most.
+    """
+    out = F.lit(0).cast("long")
+    for i, letter in enumerate("abcdefghijklmnopqrstuvwxyz "):
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit("")))
+        out = out.bitwiseOR(F.shiftleft(n.bitwiseXOR(F.shiftright(n, 1)).bitwiseAND(F.lit(3)).cast("long"), 2 * i))
+    return out
+
+
 def may_be_near(a: Column, b: Column, edits: int, segments: int = 8) -> Column:
     """Whether two strings can be within ``edits`` edits, told without going through their characters.
 
@@ -116,8 +128,8 @@ def _keyed(distinct: DataFrame, places: list[tuple[int, int, int]], edits: int,
     start = i * size + F.greatest(F.lit(0), i - short) + 1 + F.col("p.move")
     segment = F.substring("line", start, size + F.when(i >= short, 1).otherwise(0))
     all_places = F.array(*(F.struct(F.lit(a).alias("less"), F.lit(b).alias("i"), F.lit(c).alias("move")) for a, b, c in places))
-    return distinct.select("id", "line", F.explode(all_places).alias("p")).select(
-        F.xxhash64(i, length, segment).alias("key"), F.col("id").alias(name)
+    return distinct.select("id", "line", "counts", F.explode(all_places).alias("p")).select(
+        F.xxhash64(i, length, segment).alias("key"), F.col("id").alias(name), F.col("counts").alias(f"counts_{name}")
     )
 
 
@@ -161,11 +173,13 @@ def repeated_lines(
         raise ValueError("lines must be longer than twice the edits")
     rows = lines(docs, id_col, text_col, least_chars)
     at = F.struct("doc_id", "line_no", "doc_key")
-    distinct = written(rows.groupBy("line").agg(F.min(at).alias("at")).withColumn("id", F.xxhash64("line")), "lines")
+    distinct = rows.groupBy("line").agg(F.min(at).alias("at"))
+    distinct = written(distinct.withColumns({"id": F.xxhash64("line"), "counts": letter_counts(F.col("line"))}), "lines")
 
     own = _keyed(distinct, [(0, i, 0) for i in range(edits + 1)], edits, "a")
     probes = _keyed(distinct, _probes(edits), edits, "b")
-    pairs = written(own.join(probes, "key").where("a <> b").select("a", "b").distinct(), "pairs")
+    alike = (own["key"] == probes["key"]) & (F.col("a") != F.col("b")) & (F.bit_count(F.col("counts_a").bitwiseXOR(F.col("counts_b"))) <= 2 * edits)
+    pairs = written(own.join(probes, alike).select("a", "b").distinct(), "pairs")
 
     met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = written(distinct.join(met, "id"), "lines")

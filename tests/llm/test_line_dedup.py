@@ -40,6 +40,8 @@ def test_edit_distance(spark, edits):
     got = F.least(line_dedup.edit_distance(F.col("a"), F.col("b"), edits), F.lit(edits + 1))
     assert df.where(got != F.col("want")).count() == 0
     assert df.where(~line_dedup.may_be_near(F.col("a"), F.col("b"), edits) & (F.col("want") <= edits)).count() == 0
+    flips = F.bit_count(line_dedup.letter_counts(F.col("a")).bitwiseXOR(line_dedup.letter_counts(F.col("b"))))
+    assert df.where((flips > 2 * edits) & (F.col("want") <= edits)).count() == 0
     rest = df.withColumn("rest", line_dedup.between_equal_ends(F.col("a"), F.col("b"), edits))
     got = F.least(line_dedup.edit_distance(F.col("rest.a"), F.col("rest.b"), edits), F.lit(edits + 1))
     assert rest.where(got != F.col("want")).count() == 0
