@@ -8,8 +8,8 @@ Jaccard similarity with the concentration of a full MinHash. Nodes that agree on
 bins are candidates, and their full sets decide.
 
 A band's bucket may hold very many nodes, so it never lists all its pairs. Its nodes are first
-compared with a few leaders. What that has not joined is then compared with the rest of its
-bucket, but for pairs that are joined already.
+compared with one leader, and what that has not joined with a few others. What is still apart is
+then compared with the rest of its bucket, but for pairs that are joined already.
 """
 
 from __future__ import annotations
@@ -107,6 +107,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(least).where(common * 100 >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
+def _apart(buckets: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buckets' nodes with their components, and those outside their bucket's most common one.
+
+    The latter have some other nodes of the bucket, ``others``, each the first in an order of its own.
+    """
+    placed = buckets.join(roots, "node", "left").select("key", "node", "leader", F.coalesce("root", "node").alias("root"))
+    placed = written(placed, "placed")
+    turns = [F.lit((turn << 60) - (1 << 63)) for turn in range(16)]
+    others = F.array_distinct(F.array(*(F.min(F.col("node").bitwiseXOR(t)).bitwiseXOR(t) for t in turns)))
+    split = placed.groupBy("key").agg(
+        F.min("root").alias("r0"), F.max("root").alias("r1"), F.mode("root").alias("main"), F.count("*").alias("n"), others.alias("others")
+    )
+    split = split.where("r0 < r1 and n > 2").select("key", "main", "others")
+    return placed, written(placed.join(split, "key").where("root <> main").drop("main"), "apart")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -140,20 +156,24 @@ def near_duplicates(
     links = written(_confirmed(pairs.distinct(), sets, percent), "links")
     roots = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
 
-    # What is still apart in a bucket: all but its most common component, against the whole bucket.
-    placed = written(
-        buckets.join(roots, "node", "left").select("key", "node", "leader", F.coalesce("root", "node").alias("root")), "placed"
-    )
-    split = placed.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), F.mode("root").alias("main"), F.count("*").alias("n")).where("r0 < r1 and n > 2")
-    apart = placed.join(split.select("key", "main"), "key").where("root <> main")
-    x = apart.select("key", F.col("node").alias("x"), F.col("root").alias("rx"), "leader")
+    def more_links(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        more = written(_confirmed(pairs.distinct(), sets, percent), "links")
+        if more.isEmpty():
+            return links, roots
+        both = links.union(more)
+        return both, components(both.select(F.col("a").alias("u"), F.col("b").alias("v")))
+
+    # Most of what a leader has not joined is joined by one of a few others of its bucket.
+    placed, apart = _apart(buckets, roots)
+    tried = apart.select("node", F.explode("others").alias("other")).where("node <> other")
+    links, roots = more_links(tried.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
+
+    # What is apart even then is compared with its whole bucket.
+    placed, apart = _apart(buckets, roots)
+    x = apart.select("key", F.col("node").alias("x"), F.col("root").alias("rx"), "leader", "others")
     y = placed.select("key", F.col("node").alias("y"), F.col("root").alias("ry"))
-    rest = x.join(y, "key").where("rx <> ry and x <> leader and y <> leader")
-    rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    more = written(_confirmed(rest, sets, percent), "links")
-    links = links.union(more)
-    if not more.isEmpty():
-        roots = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
+    rest = x.join(y, "key").where("rx <> ry and x <> leader and y <> leader and not array_contains(others, y)")
+    links, roots = more_links(rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
 
     grouped = marks.join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
     least = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
