@@ -100,3 +100,18 @@ def test_malformed_line_fails_the_load(spark, scratch_dir):
     with pytest.raises(Exception, match="not a JSON object"):
         feed_load.load_feed(spark, FEEDS["call"], lines, wh)
     assert not storage.exists(spark, f"{scratch_dir}/wh/stores/CALLS/appends")
+
+
+@pytest.mark.parametrize("name, want", [
+    ("call", [("7", '{"id":7}'), ("8", '{"id":8}')]),
+    ("extension", [("7", '{"id":7,"v":1}'), ("8", '{"id":8}')]),
+])
+def test_load_repeated_under_its_run_id_changes_nothing(spark, scratch_dir, name, want):
+    base = f"{scratch_dir}/base"
+    store_df(spark, [("7", '{"id":7}')]).write.parquet(base)
+    wh = feed_load.Warehouse(spark, f"{scratch_dir}/wh", {name: base})
+    lines = lines_df(spark, ['{"id":7,"v":1}', '{"id":8}'])
+    for _ in range(2):
+        res = feed_load.load_feed(spark, FEEDS[name], lines, wh, run_id=5)
+        assert (res.status, res.rows_inserted, res.rows_updated) == ("success", 1, int(name == "extension"))
+        assert sorted((r.id, r.record) for r in wh.store(FEEDS[name]).read().collect()) == want
