@@ -104,10 +104,10 @@ def schema_drift_by_day(lines: DataFrame) -> DataFrame:
 
 # -- volumes ----------------------------------------------------------------------------------
 
-def approx_distinct_keys_by_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_keys_by_day(lines: DataFrame, log2_buckets: int = 14) -> DataFrame:
     k = keyed(lines)
     return k.groupBy("feed", "day").agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("approx_keys"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", log2_buckets)).cast("double").alias("approx_keys"))
 
 
 def approx_line_length_quantiles(lines: DataFrame, accuracy: int = 100000) -> DataFrame:
