@@ -87,27 +87,24 @@ def read_stage_files(spark: SparkSession, stage_root: str, prefix: str) -> DataF
     return _explode_lines(files, stage_uri)
 
 
-def stream_stage_lines(spark: SparkSession, stage_root: str, prefix: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_stage_lines(spark: SparkSession, stage_root: str, prefix: str) -> DataFrame:
     """The lines of the files under a feed's prefix as a stream, ``path, landing_day, line``.
 
     Files are read line by line, so a large file splits across tasks. Each file is read once,
     in the micro-batch after it appears, however old its modification time; which files were
-    read is kept in the stream's checkpoint. Blank lines carry no record and are skipped.
+    read is kept in the stream's checkpoint. Lines split at LF only, and blank ones are lines too.
     """
     stage_uri = storage.qualified(spark, stage_root)
     reader = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", True)
         .option("maxFileAge", NO_FILE_AGE_LIMIT)
+        .option("lineSep", "\n")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rel = F.expr(f"substring(_metadata.file_path, {len(stage_uri) + 2})")
     return (
         reader.load(f"{stage_root.rstrip('/')}/{prefix}")
         .select(rel.alias("path"), F.col("value").alias("line"))
-        .where(F.trim(F.col("line")) != "")
         .select("path", landing_day_of_path(F.col("path")).alias("landing_day"), "line")
     )
 
