@@ -168,11 +168,13 @@ def near_duplicates(
     tried = apart.select("node", F.explode("others").alias("other")).where("node <> other")
     links, roots = more_links(tried.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
 
-    # What is apart even then is compared with its whole bucket.
+    # What is apart even then is compared with its whole bucket. The most common component may be
+    # another one now, so some of these nodes have not met the few others yet.
+    met = apart.select("key", "node", F.col("others").alias("met"))
     placed, apart = _apart(buckets, roots)
-    x = apart.select("key", F.col("node").alias("x"), F.col("root").alias("rx"), "leader", "others")
+    x = apart.join(met, ["key", "node"], "left").select("key", F.col("node").alias("x"), F.col("root").alias("rx"), "leader", "met")
     y = placed.select("key", F.col("node").alias("y"), F.col("root").alias("ry"))
-    rest = x.join(y, "key").where("rx <> ry and x <> leader and y <> leader and not array_contains(others, y)")
+    rest = x.join(y, "key").where("rx <> ry and x <> leader and y <> leader and not coalesce(array_contains(met, y), false)")
     links, roots = more_links(rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
 
     grouped = marks.join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
