@@ -68,16 +68,25 @@ def _explode_lines(files: DataFrame, stage_uri: str) -> DataFrame:
     )
 
 
+def _readable(spark: SparkSession, stage_root: str, prefix: str) -> str:
+    """The prefix's path, if Spark reads every file below it; otherwise the skipped files are named."""
+    path = f"{stage_root.rstrip('/')}/{prefix}"
+    if skipped := storage.hidden_files(spark, path):
+        raise ValueError(f"{path}: names that start with _ or . are not read; rename {', '.join(skipped)}")
+    return path
+
+
 def read_stage_files(spark: SparkSession, stage_root: str, prefix: str) -> DataFrame:
     """Every JSON Lines file under ``<stage_root>/<prefix>``, sub-folders included, one row per line.
 
-    A missing prefix raises, so a mistyped prefix is not taken for a quiet day. Columns:
+    A missing prefix raises, so a mistyped prefix is not taken for a quiet day, and so does a file
+    whose name Spark would skip. Columns:
     ``path, landing_day, modified_at, line_no, line``.
     """
     stage_uri = storage.qualified(spark, stage_root)
     files = (
         spark.read.option("recursiveFileLookup", True)
-        .text(f"{stage_root.rstrip('/')}/{prefix}", wholetext=True)
+        .text(_readable(spark, stage_root, prefix), wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -93,6 +102,7 @@ def stream_stage_lines(spark: SparkSession, stage_root: str, prefix: str) -> Dat
     Files are read line by line, so a large file splits across tasks. Each file is read once,
     in the micro-batch after it appears, however old its modification time; which files were
     read is kept in the stream's checkpoint. Lines split at LF only, and blank ones are lines too.
+    A file whose name Spark would skip raises when the stream is set up.
     """
     stage_uri = storage.qualified(spark, stage_root)
     reader = (
@@ -103,7 +113,7 @@ def stream_stage_lines(spark: SparkSession, stage_root: str, prefix: str) -> Dat
     )
     rel = F.expr(f"substring(_metadata.file_path, {len(stage_uri) + 2})")
     return (
-        reader.load(f"{stage_root.rstrip('/')}/{prefix}")
+        reader.load(_readable(spark, stage_root, prefix))
         .select(rel.alias("path"), F.col("value").alias("line"))
         .select("path", landing_day_of_path(F.col("path")).alias("landing_day"), "line")
     )

@@ -54,6 +54,31 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """Files below ``path`` that Spark's readers skip: they, or a folder of theirs, are named ``_a`` or ``.a``.
+
+    Success markers, empty files and what a writer has not committed yet hold no records to miss.
+    The file system matches the names, so the other files are never listed here.
+    """
+    fs, top = _fs(spark, path)
+    as_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    start = len(str(fs.makeQualified(top).toString()).rstrip("/")) + 1
+    found, level = set(), path.rstrip("/")
+    while fs.globStatus(as_path(f"{level}/*")):
+        for status in fs.globStatus(as_path(f"{level}/[_.]*")):
+            if status.getPath().getName().startswith("_") and "=" in status.getPath().getName():
+                continue  # a partition folder, which is read
+            files = fs.listFiles(status.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                name = str(file.getPath().toString())[start:]
+                pending = any(part == "_temporary" or part.startswith(".spark-staging-") for part in name.split("/"))
+                if file.getLen() and not pending and file.getPath().getName() != SUCCESS:
+                    found.add(name)
+        level += "/*"
+    return sorted(found)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as the fully qualified URI that Spark reports in ``_metadata.file_path``."""
     fs, p = _fs(spark, path)
