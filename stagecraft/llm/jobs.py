@@ -2,6 +2,7 @@
 
 ``tables_dir`` holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``pages``
 (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text).
+Jobs whose input needs preparing take a DataFrame instead.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from stagecraft.llm import (
     decontaminate,
     embeddings,
+    licenses,
     line_dedup,
     near_dedup,
     ngram_lm,
@@ -101,3 +103,25 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vector's number of near copies, its group of them, and the one to keep."""
     return embeddings.near_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def named_licenses(documents: DataFrame) -> DataFrame:
+    """The licenses that each document names or is put under, by ``licenses.NAMES`` and ``licenses.NOTICES``.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are of the names alone. ``score`` is that
+    of the notice that stands most complete.
+    """
+    found = licenses.found_notices(documents, licenses.NAMES | licenses.NOTICES)
+    base = F.filter("places", lambda p: p["template"].isin(*licenses.NAMES))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"), F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max("places.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`named_licenses`, for the table ``documents``."""
+    return named_licenses(read(spark, tables_dir, "documents"))
