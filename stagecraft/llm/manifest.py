@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stagecraft.llm.tables import written
+
 FAN_OUT = 8
 _SEGMENTS = "array<struct<left: string, right: string>>"
 
@@ -88,18 +90,25 @@ class Manifest:
         nodes = self.spark.read.parquet(f"{self.path}/{kind}/height={height}")
         return nodes.select(F.col("digest").alias("parent"), "children").dropDuplicates(["parent"])
 
-    def _descended(self, nodes: DataFrame, kind: str, heights: range, asked: DataFrame | None = None) -> DataFrame:
-        """``nodes`` (``tree, rank, digest, height, path``) with those at each of ``heights`` replaced by their children."""
+    def _descended(self, tops: DataFrame, kind: str, heights: range, asked: DataFrame | None = None) -> DataFrame:
+        """What lies below ``tops`` (``tree, rank, digest, height, path``) at the height after the last of ``heights``.
+
+        A lower tree joins the descent at its top's height. Trees below all ``heights`` are left out.
+        """
+        columns = ["tree", "rank", "digest", "path"]
+        nodes = None
         for height in heights:
-            found = nodes.where(F.col("height") == height).join(self.records(kind, height), F.col("digest") == F.col("parent"))
-            below = found.select("tree", "rank", "path", "children", F.posexplode("children").alias("digit", "child")).select(
+            here = tops.where(F.col("height") == height).select(*columns)
+            nodes = here if nodes is None else nodes.unionByName(here)
+            nodes = nodes.join(self.records(kind, height), F.col("digest") == F.col("parent"))
+            nodes = nodes.select("tree", "rank", "path", "children", F.posexplode("children").alias("digit", "child")).select(
                 "tree", (F.col("rank") * FAN_OUT + F.col("digit")).alias("rank"), F.col("child").alias("digest"),
-                F.lit(height - 1).alias("height"), F.array_append("path", _segment("children", F.col("digit"))).alias("path"))
+                F.array_append("path", _segment("children", F.col("digit"))).alias("path"))
             if asked is not None:
                 wanted = asked.select("tree", F.floor(F.col("rank") / FAN_OUT ** (height - 1)).alias("rank")).distinct()
-                below = below.join(wanted, below["tree"].eqNullSafe(wanted["tree"]) & (below["rank"] == wanted["rank"]), "left_semi")
-            nodes = nodes.where(F.col("height") < height).unionByName(below)
-        return nodes
+                nodes = nodes.join(wanted, nodes["tree"].eqNullSafe(wanted["tree"]) & (nodes["rank"] == wanted["rank"]), "left_semi")
+        last = tops.where(F.col("height") == heights.stop).select(*columns)
+        return last if nodes is None else nodes.unionByName(last)
 
     def proofs(self, leaves: DataFrame | None = None) -> DataFrame:
         """``leaves`` (rows of :meth:`leaves`, by default all) with ``subroot``, ``root`` and ``path``.
@@ -117,14 +126,13 @@ class Manifest:
         tops = self._descended(whole, "tops", range(root["height"], 0, -1)).select(F.col("rank").alias("place"), "path")
         trees = self.trees()
         tallest = trees.agg(F.max("height")).first()[0]
-        started = trees.join(tops, trees["rank"] == tops["place"]).select("tree", zero, "digest", "height", "path")
-        runs = self._descended(started, "nodes", range(tallest, 1, -1), asked)
+        started = written(trees.join(tops, trees["rank"] == tops["place"]).select("tree", zero, "digest", "height", "path"), "trees")
         # The last digit: each leaf takes itself from its run. A tree of one leaf has no run.
-        alone = runs.where("height = 0").select("tree", "rank", "path", F.lit(None).cast("array<string>").alias("children"))
+        runs = started.where("height = 0").select("tree", "rank", "path", F.lit(None).cast("array<string>").alias("children"))
         if tallest:
-            last = runs.where("height = 1").join(self.records("nodes", 1), F.col("digest") == F.col("parent"))
-            alone = alone.unionByName(last.select("tree", "rank", "path", "children"))
-        runs = alone.select(F.col("tree").alias("of"), F.col("rank").alias("run"), "path", "children")
+            last = self._descended(started, "nodes", range(tallest, 1, -1), asked).join(self.records("nodes", 1), F.col("digest") == F.col("parent"))
+            runs = runs.unionByName(last.select("tree", "rank", "path", "children"))
+        runs = runs.select(F.col("tree").alias("of"), F.col("rank").alias("run"), "path", "children")
         path = F.when(F.col("children").isNull(), F.col("path")).otherwise(
             F.array_append("path", _segment("children", (F.col("rank") % FAN_OUT).cast("int"))))
         found = leaves.join(runs, F.col("tree").eqNullSafe(F.col("of")) & (F.floor(F.col("rank") / FAN_OUT) == F.col("run")))
@@ -149,7 +157,8 @@ def write_manifest(leaves: DataFrame, path: str, order: list[str]) -> Manifest:
     ``leaf``; equal rows are leaves of their own. An empty table gives a manifest without a root.
     """
     spark = leaves.sparkSession
-    ranked = _ranked(leaves, [*order, "leaf"], f"{path}/sorted")
+    leaves.write.parquet(f"{path}/given")  # finding the ranges reads the leaves once more, but not what they are digests of
+    ranked = _ranked(spark.read.parquet(f"{path}/given"), [*order, "leaf"], f"{path}/sorted")
     ranked.write.parquet(f"{path}/leaves")
     manifest = Manifest(spark, path)
     tops = _grown(manifest.leaves().select("tree", "size", "rank", F.col("leaf").alias("digest")), f"{path}/nodes")
