@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from stagecraft.feeds import FEEDS, Feed, feed
 from stagecraft.functions import records
-from stagecraft.operators import day_runs, lint, merge, profiles
-from stagecraft.plans import export, feed_load, lint_report
+from stagecraft.operators import day_runs, history, lint, merge, profiles
+from stagecraft.plans import call_reports, export, feed_load, lint_report
 from stagecraft.sources import source_files, stage, storage
 from stagecraft.sources.stage import read_feed_table
 
@@ -344,6 +344,30 @@ def new_files_since(spark: SparkSession, tables_dir: str, name: str = "call",
     return stage.with_records(lines).select("path", "landed_at", "line_no", "record")
 
 
+# -- the directory over time ------------------------------------------------------------------
+
+def directory_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each extension and IVR menu, with the period in which it was valid."""
+    names = [n for n, f in FEEDS.items() if f.upsert]
+    return history.versions(history.keyed_lines(labelled_lines(spark, tables_dir, names)))
+
+
+def extension_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.versions(history.keyed_lines(labelled_lines(spark, tables_dir, ["extension"])))
+
+
+def calls_with_extension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged call with the name, type and department that its extension had when it began."""
+    return call_reports.calls_with_extension(labelled_lines(spark, tables_dir, ["call"]), extension_versions(spark, tables_dir),
+                                             storage.new_work_dir(spark, "calls"))
+
+
+def department_call_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per day, department, direction and result, by the department at the time of the call."""
+    return call_reports.department_calls(labelled_lines(spark, tables_dir, ["call"]), extension_versions(spark, tables_dir),
+                                         storage.new_work_dir(spark, "calls"))
+
+
 # -- source lint ------------------------------------------------------------------------------
 
 def listing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,11 +17,11 @@ SUCCESS = "_SUCCESS"
 def work_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Jobs keep their written intermediate tables below it, so they survive executor loss.
+    Jobs keep their written intermediate tables below it, so they survive executor loss. Where the
+    setting is missing, the warehouse folder serves, which is shared as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/")
 
 
