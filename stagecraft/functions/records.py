@@ -28,23 +28,60 @@ def is_object_text(canon: Column) -> Column:
     return canon.startswith("{")
 
 
+# What the variant type reads as a double, which prints in another form than the same whole or decimal number:
+# a number with an exponent, or one of more than 38 digits.
+_DOUBLE = r"[:,\[\s]-?(?:[0-9][0-9.]*[eE]|[0-9.]{39})"
+# Canonical text in pieces: strings, numbers, and what stands between them.
+_PIECES = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'
+_END = "end of staged line"
+
+
+def _plain_number(number: Column) -> Column:
+    """A number's text without exponent and without zeros that say nothing."""
+    part = lambda pattern: F.regexp_extract(number, pattern, 1)
+    whole, fraction = part(r"^-?(\d+)"), part(r"\.(\d+)")
+    point = F.length(whole) + F.coalesce(part(r"[eE]([+-]?\d+)$").try_cast("int"), F.lit(0))
+    digits = F.concat(whole, fraction)
+    before = F.when(point > 0, F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0"))).otherwise("0")
+    after = F.when(point > 0, F.substring(digits, point + 1, F.length(digits))).otherwise(F.concat(F.repeat(F.lit("0"), -point), digits))
+    after = F.regexp_replace(F.concat(F.lit("."), after), r"\.?0*$", "")
+    text = F.concat(F.regexp_replace(before, "^0+(?=.)", ""), after)
+    return F.when(number.startswith("-") & (text != "0"), F.concat(F.lit("-"), text)).otherwise(text)
+
+
+def _plain_numbers(canon: Column) -> Column:
+    """Canonical text with every number in plain decimal, so that ``1e2`` and ``100`` are one value."""
+    pieces = F.regexp_extract_all(canon, F.lit(_PIECES), F.lit(0))
+    return F.array_join(F.transform(pieces, lambda p: F.when(p.rlike("^-?[0-9]"), _plain_number(p)).otherwise(p)), "")
+
+
 def with_record_and_key(df: DataFrame, line: str = "line", where: Column | None = None) -> DataFrame:
     """Add ``record`` (canonical JSON object text) and ``id`` (its merge key) from a line column.
 
     Each line is parsed once: the parsed value is its own column, used by both the canonical
     text and the key, so the optimizer keeps one parse per row rather than inlining it into
-    every use. Without ``where`` a line that is not a JSON object gets a null record and key;
+    every use. Without ``where`` a line that is not one JSON object gets a null record and key;
     with it, such a line fails the job, the message naming the line by ``where``.
+
+    The parser stops after the first value, whatever follows it. So the line is parsed as the first of
+    two values in a list, and counts only if the other one comes next.
     """
-    parsed = df.withColumn("_value", parse(F.col(line))).withColumn("_text", canonical(F.col("_value")))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(f',"{_END}"]')))
+    ends = F.try_variant_get("_listed", "$[1]", "string") == _END
+    parsed = df.withColumn("_listed", listed).withColumn("_value", F.when(ends, F.try_variant_get("_listed", "$[0]", "variant")))
+    parsed = parsed.withColumn("_text", canonical(F.col("_value")))
     is_object = F.col("_text").isNotNull() & is_object_text(F.col("_text"))
+    has_double = F.col(line).rlike(_DOUBLE)
+    text = F.when(has_double, _plain_numbers(F.col("_text"))).otherwise(F.col("_text"))
     if where is None:
-        record = F.when(is_object, F.col("_text"))
+        record = F.when(is_object, text)
     else:
-        record = F.when(is_object, F.col("_text")).otherwise(
+        record = F.when(is_object, text).otherwise(
             F.raise_error(F.concat(F.lit("staged line is not a JSON object: "), where)))
-    return parsed.withColumn("record", record).withColumn(
-        "id", F.when(is_object, key_of_variant(F.col("_value")))).drop("_value", "_text")
+    key = key_of_variant(F.col("_value"))
+    is_double = has_double & (F.schema_of_variant(F.try_variant_get("_value", "$.id", "variant")) == "DOUBLE")
+    key = F.when(is_double, _plain_number(key)).otherwise(key)
+    return parsed.withColumn("record", record).withColumn("id", F.when(is_object, key)).drop("_listed", "_value", "_text")
 
 
 def record_key(record: Column | str) -> Column:

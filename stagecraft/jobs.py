@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stagecraft.feeds import FEEDS, Feed, feed
 from stagecraft.functions import records
-from stagecraft.operators import day_runs, history, lint, merge, profiles
+from stagecraft.operators import day_runs, history, lint, profiles
 from stagecraft.plans import call_reports, export, feed_load, lint_report
 from stagecraft.sources import source_files, stage, storage
 from stagecraft.sources.stage import read_feed_table
@@ -37,14 +37,13 @@ def warehouse_for(spark: SparkSession, tables_dir: str, label: str) -> feed_load
 # -- full-stage loads ------------------------------------------------------------------------
 
 def load_one_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Load every staged line of one feed into its store as one run; return the store after it."""
+    """Load every staged line of one feed into its store as one run; return the store after it.
+
+    Raises ``MergeConflict``, with the store as it was, if an upsert finds several records for a stored key.
+    """
     f = feed(name)
     wh = warehouse_for(spark, tables_dir, f"load-{name}")
-    try:
-        feed_load.load_feed(spark, f, feed_lines(spark, tables_dir, f), wh)
-    except merge.MergeConflict:
-        # The run failed by rule and is audited as such; its store stays as it was.
-        pass
+    feed_load.load_feed(spark, f, feed_lines(spark, tables_dir, f), wh)
     return wh.store(f).read()
 
 
@@ -114,6 +113,15 @@ def daily_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_load.daily_feed_load(spark, lines, wh)
 
 
+def new_environment(spark: SparkSession, stage_root: str, schema_name: str) -> DataFrame:
+    """Fill empty stores from all files on a stage, as one daily run that fails if a load fails.
+
+    Returns the rows of the four stores: ``table_name, id, record``. ``schema_name`` goes to the audit log.
+    """
+    wh = feed_load.Warehouse(spark, storage.new_work_dir(spark, "environment"), schema_name=schema_name)
+    return feed_load.load_environment(spark, stage_root, wh)
+
+
 def reload_dump(spark: SparkSession, tables_dir: str, name: str = "call",
                 loaded_at: dt.datetime = dt.datetime(2026, 12, 31, 6, 0, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Replace a feed's dump with its staged lines, all stamped with ``loaded_at``."""
@@ -127,7 +135,7 @@ def extract_telephony_exports(spark: SparkSession, tables_dir: str) -> DataFrame
     """Export every feed's records to a fresh stage as JSON Lines files by landing day.
 
     The records come from the feed tables, which hold what the telephony service delivered.
-    Returns the staged files: ``feed, path, landing_day, lines``.
+    Returns the lines read back from the files: ``feed, dt, path, line``.
     """
     exports = labelled_lines(spark, tables_dir).select("feed", "landed_at", "line")
     stage_root = storage.new_work_dir(spark, "stage")

@@ -18,7 +18,7 @@ from stagecraft.sources import storage
 AUDIT_SCHEMA = (
     "table_name string, run_id bigint, run_date date, phase string, status string, "
     "rows_loaded bigint, rows_distinct bigint, rows_inserted bigint, rows_updated bigint, "
-    "error string, pipeline_id string, task_id string, logged_at timestamp"
+    "error string, schema_name string, pipeline_id string, task_id string, logged_at timestamp"
 )
 AUDIT_COLUMNS = [c.split(" ")[0] for c in AUDIT_SCHEMA.split(", ")]
 
@@ -26,10 +26,12 @@ RESULT_COLUMNS = ["table_name", "status", "rows_inserted", "rows_updated", "erro
 
 
 class AuditLog:
-    def __init__(self, spark: SparkSession, root: str, pipeline_id: str = "daily_feed_load"):
+    def __init__(self, spark: SparkSession, root: str, pipeline_id: str = "daily_feed_load",
+                 schema_name: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.pipeline_id = pipeline_id
+        self.schema_name = schema_name
 
     def write(self, table_name: str, run_id: int, phase: str, status: str | None, *,
               run_date: dt.date | None = None, rows_loaded: int | None = None,
@@ -38,7 +40,7 @@ class AuditLog:
               task_id: str | None = None) -> None:
         """Write one entry into its own partition folder, replacing an earlier attempt's entry."""
         row = (run_date, status, rows_loaded, rows_distinct, rows_inserted, rows_updated, error,
-               self.pipeline_id, task_id or table_name.lower(), dt.datetime.now(dt.timezone.utc))
+               self.schema_name, self.pipeline_id, task_id or table_name.lower(), dt.datetime.now(dt.timezone.utc))
         schema = ", ".join(c for c in AUDIT_SCHEMA.split(", ")
                            if c.split(" ")[0] not in ("table_name", "run_id", "phase"))
         path = f"{self.root}/table_name={table_name}/run={run_id}/phase={phase}"

@@ -8,6 +8,8 @@ export is spread over the cluster like any other write.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +18,18 @@ from stagecraft.sources import stage
 
 
 def export_to_stage(spark: SparkSession, exports: DataFrame, stage_root: str, feeds: list[str]) -> DataFrame:
-    """Write ``exports`` (``feed, landed_at, line``) to the stage; return what is staged now.
+    """Write ``exports`` (``feed, landed_at, line``) to the stage; return the lines staged now.
 
-    Returns one row per staged file of the given feeds: ``feed, path, landing_day, lines``.
+    Returns one row per staged line of the given feeds: ``feed, dt, path, line``. A day's lines are dealt
+    over as many tasks, and so files, as their size asks for.
     """
     root = stage_root.rstrip("/")
     dated = exports.select("feed", records.utc_day("landed_at").cast("string").alias("dt"), "line")
     for name in feeds:
         (dated.where(F.col("feed") == name).select("dt", F.col("line").alias("value"))
-         .repartition("dt")
+         .hint("rebalance", "dt")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt").text(f"{root}/{name}"))
-    staged = None
-    for name in feeds:
-        files = (stage.read_stage_files(spark, root, name)
-                 .groupBy("path", "landing_day").agg(F.count(F.lit(1)).alias("lines"))
-                 .select(F.lit(name).alias("feed"), "path", "landing_day", "lines"))
-        staged = files if staged is None else staged.unionByName(files)
-    return staged
+    return reduce(DataFrame.unionByName, [
+        stage.read_stage_lines(spark, root, name).select(F.lit(name).alias("feed"), F.col("landing_day").alias("dt"), "path", "line")
+        for name in feeds])

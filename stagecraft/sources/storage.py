@@ -8,6 +8,7 @@ same storage the executors write to.
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +55,28 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
-def hidden_files(spark: SparkSession, path: str) -> list[str]:
+def child_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``; empty when it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it is there, also when two sessions try at once."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
+class HiddenFile(NamedTuple):
+    name: str  # below the folder that was searched
+    uri: str
+    size: int
+    modified_ms: int
+
+
+def hidden_files(spark: SparkSession, path: str) -> list[HiddenFile]:
     """Files below ``path`` that Spark's readers skip: they, or a folder of theirs, are named ``_a`` or ``.a``.
 
     Success markers, empty files and what a writer has not committed yet hold no records to miss.
@@ -71,14 +93,26 @@ def hidden_files(spark: SparkSession, path: str) -> list[str]:
             files = fs.listFiles(status.getPath(), True)
             while files.hasNext():
                 file = files.next()
-                name = str(file.getPath().toString())[start:]
+                uri = str(file.getPath().toString())
+                name = uri[start:]
                 pending = any(part == "_temporary" or part.startswith(".spark-staging-") for part in name.split("/"))
                 if file.getLen() and not pending and file.getPath().getName() != SUCCESS:
-                    found.add(name)
+                    found.add(HiddenFile(name, uri, int(file.getLen()), int(file.getModificationTime())))
         level += "/*"
     return sorted(found)
 
 
+def shared_file(uri: str):
+    """``(client, path)`` by which a task reaches a file or folder on shared storage."""
+    import pyarrow.fs as pafs
+
+    if uri.startswith("/"):
+        return pafs.LocalFileSystem(), uri
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as the fully qualified URI that Spark reports in ``_metadata.file_path``."""
     fs, p = _fs(spark, path)

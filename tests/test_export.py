@@ -17,11 +17,9 @@ def test_export_round_trip(spark, scratch_dir):
     ]
     exports = spark.createDataFrame(rows, "feed string, landed_at string, line string").withColumn(
         "landed_at", F.col("landed_at").cast("timestamp"))
-    staged = export_to_stage(spark, exports, f"{scratch_dir}/stage", ["call", "extension"]).collect()
-    per_day = collections.Counter()
-    for r in staged:
-        assert r.path.startswith(f"{r.feed}/dt={r.landing_day.isoformat()}/")
-        per_day[(r.feed, r.landing_day.isoformat())] += r.lines
-    assert per_day == {("call", "2026-10-01"): 2, ("call", "2026-10-02"): 1, ("extension", "2026-10-02"): 1}
+    for _ in range(2):  # exporting again replaces the files
+        staged = export_to_stage(spark, exports, f"{scratch_dir}/stage", ["call", "extension"]).collect()
+        assert all(r.path.startswith(f"{r.feed}/dt={r.dt.isoformat()}/") for r in staged)
+        assert collections.Counter((r.feed, r.dt.isoformat(), r.line) for r in staged) == collections.Counter((f, t[:10], x) for f, t, x in rows)
     lines = stage.read_stage_files(spark, f"{scratch_dir}/stage", "call").collect()
     assert sorted(r.line for r in lines) == sorted(t for f, _, t in rows if f == "call")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stagecraft.feeds import FEEDS
 from stagecraft.operators import merge
 from stagecraft.plans import feed_load
-from stagecraft.sources import storage
+from stagecraft.plans.audit import AuditLog
+from stagecraft.sources import storage, stores
 from stagecraft.sources.stage import with_records
 
 
@@ -99,7 +100,7 @@ def test_malformed_line_fails_the_load(spark, scratch_dir):
     lines = lines_df(spark, ['{"id":1}', '[1, 2]'])
     with pytest.raises(Exception, match="not a JSON object"):
         feed_load.load_feed(spark, FEEDS["call"], lines, wh)
-    assert not storage.exists(spark, f"{scratch_dir}/wh/stores/CALLS/appends")
+    assert wh.store(FEEDS["call"]).read().isEmpty() and not storage.exists(spark, f"{scratch_dir}/wh/stores/CALLS/log")
 
 
 @pytest.mark.parametrize("name, want", [
@@ -115,3 +116,64 @@ def test_load_repeated_under_its_run_id_changes_nothing(spark, scratch_dir, name
         res = feed_load.load_feed(spark, FEEDS[name], lines, wh, run_id=5)
         assert (res.status, res.rows_inserted, res.rows_updated) == ("success", 1, int(name == "extension"))
         assert sorted((r.id, r.record) for r in wh.store(FEEDS[name]).read().collect()) == want
+
+
+def load_days(spark, root, name, days, runs):
+    """Load the lines of each day in ``runs`` under the day's number; the store's rows afterwards, and each run's status."""
+    wh = feed_load.Warehouse(spark, root)
+    statuses = []
+    for day in runs:
+        try:
+            statuses.append(feed_load.load_feed(spark, FEEDS[name], lines_df(spark, days[day]), wh, run_id=day).status)
+        except merge.MergeConflict:
+            statuses.append("failure")
+    return sorted((r.id or "", r.record) for r in wh.store(FEEDS[name]).read().collect()), statuses
+
+
+DAYS = {1: ['{"id":1,"v":1}', '{"x":1}'], 2: ['{"id":2,"v":1}', '{"id":1,"v":2}', '{"x":1}'], 3: ['{"id":3,"v":1}', '{"id":3,"v":2}']}
+
+
+@pytest.mark.parametrize("runs", [[1, 2, 3], [1, 2, 3, 1], [1, 1, 2, 3, 3], [1, 2, 3, 2, 1, 2, 1, 1]])
+def test_runs_repeated_in_any_order_neither_lose_nor_repeat_rows(spark, scratch_dir, runs):
+    got, statuses = load_days(spark, f"{scratch_dir}/wh", "call", DAYS, runs)
+    assert got == [("", '{"x":1}'), ("", '{"x":1}'), ("1", '{"id":1,"v":1}'), ("2", '{"id":2,"v":1}'), ("3", '{"id":3,"v":1}'), ("3", '{"id":3,"v":2}')]
+    assert set(statuses) == {"success"}
+
+
+@pytest.mark.parametrize("runs, value, last", [([1, 2, 3], 2, "success"), ([1, 2, 3, 1], 1, "success"), ([1, 2, 3, 2, 1, 2], 2, "success"), ([1, 2, 3, 1, 3], 1, "failure")])
+def test_repeated_upserts_take_the_repeated_records(spark, scratch_dir, runs, value, last):
+    """A repeat fails if its first run had added two records for a new key; it then changes nothing."""
+    got, statuses = load_days(spark, f"{scratch_dir}/wh", "extension", DAYS, runs)
+    assert got == [("", '{"x":1}'), ("", '{"x":1}'), ("1", f'{{"id":1,"v":{value}}}'), ("2", '{"id":2,"v":1}'), ("3", '{"id":3,"v":1}'), ("3", '{"id":3,"v":2}')]
+    assert statuses[-1] == last
+
+
+@pytest.mark.parametrize("name", ["call", "extension"])
+def test_a_stop_between_store_and_audit_entry_is_mended_by_repeating_the_run(spark, scratch_dir, name, monkeypatch):
+    wh = feed_load.Warehouse(spark, f"{scratch_dir}/wh")
+    lines = lines_df(spark, DAYS[1])
+    write = AuditLog.write
+
+    def stopped(self, table, run_id, phase, status, **more):
+        if phase == "end":
+            raise ConnectionError("stopped")
+        write(self, table, run_id, phase, status, **more)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(AuditLog, "write", stopped)
+        feed_load.load_feed(spark, FEEDS[name], lines, wh, run_id=1)
+    assert wh.audit().results().isEmpty() and wh.store(FEEDS[name]).read().count() == 2
+    assert feed_load.load_feed(spark, FEEDS[name], lines, wh, run_id=1).rows_inserted == 2
+    assert [r.status for r in wh.audit().results().collect()] == ["success"] and wh.store(FEEDS[name]).read().count() == 2
+
+
+def test_two_loads_at_once_do_not_both_commit(spark, scratch_dir, monkeypatch):
+    store = feed_load.Warehouse(spark, f"{scratch_dir}/wh").store(FEEDS["call"])
+    rows = store_df(spark, [("1", "{}")])
+    seen = storage.child_files(spark, f"{store.root}/claims")
+    store.commit(rows, 1, stores.APPEND)
+    monkeypatch.setattr(storage, "child_files", lambda *_: seen)  # as the other load saw the store
+    with pytest.raises(Exception, match="exist"):
+        store.commit(rows, 2, stores.APPEND)
+    monkeypatch.undo()
+    assert store.read().count() == 1

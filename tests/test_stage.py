@@ -14,13 +14,54 @@ def put(root, name, text='{"id":1}\n'):
         f.write(text)
 
 
-@pytest.mark.parametrize("read", [stage.read_stage_files, stage.stream_stage_lines, stage.scan_stage])
-@pytest.mark.parametrize("name", ["dt=2026-10-01/_a.jsonl", "dt=2026-10-01/.a.jsonl", "_late/dt=2026-10-01/a.jsonl"])
-def test_a_file_that_would_be_skipped_is_named(spark, scratch_dir, read, name):
+NAMES = ["dt=2026-10-01/_a.jsonl", "dt=2026-10-01/.a.jsonl", "_late/dt=2026-10-01/a.jsonl", "dt=2026-10-02/b c+d%20é.jsonl", "x.jsonl"]
+
+
+def staged_lines(df):
+    return sorted((r.path, r.line_no, r.line) for r in df.collect())
+
+
+def test_files_of_any_name_are_read(spark, scratch_dir):
+    for i, name in enumerate(NAMES):
+        put(scratch_dir, name, f'{{"id":{i}}}\n\n{{"id":"é"}}')
+    want = sorted((f"call/{name}", n, line) for i, name in enumerate(NAMES) for n, line in [(1, f'{{"id":{i}}}'), (2, ""), (3, '{"id":"é"}')])
+    assert staged_lines(stage.read_stage_files(spark, scratch_dir, "call")) == want
+    assert sorted((r.path, r.line) for r in stage.read_stage_lines(spark, scratch_dir, "call").collect()) == sorted((p, x) for p, _, x in want)
+
+
+@pytest.mark.parametrize("name", NAMES[:3])
+def test_a_stream_names_the_files_it_would_skip(spark, scratch_dir, name):
     put(scratch_dir, "dt=2026-10-01/b.jsonl")
     put(scratch_dir, name)
     with pytest.raises(ValueError, match=name):
-        read(spark, scratch_dir, "call")
+        stage.stream_stage_lines(spark, scratch_dir, "call")
+
+
+def test_line_numbers_of_files_read_in_many_blocks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(stage, "HIDDEN_BLOCK", 40)
+    names = ["a.jsonl", "_b.jsonl", "dt=2026-10-01/c.jsonl"]
+    lines = [f'{{"id":{i},"text":"{"x" * (i * 7 % 90)}"}}' for i in range(300)]
+    for name in names:
+        put(scratch_dir, name, "\n".join(lines) + "\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+        df = stage.read_stage_files(spark, scratch_dir, "call")
+        assert df.rdd.getNumPartitions() > 1
+        assert staged_lines(df) == sorted((f"call/{name}", i + 1, line) for name in names for i, line in enumerate(lines))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("line", ["[1]", "{", "", '{"id":1} {"id":2}', "7"])
+def test_a_bad_line_fails_whatever_is_selected(spark, scratch_dir, line):
+    put(scratch_dir, "a.jsonl", f'{{"id":1}}\n{line}\n{{"id":2}}\n')
+    scan = stage.scan_stage(spark, scratch_dir, "call")
+    for action in (scan.count, scan.select("path").collect, scan.collect):
+        with pytest.raises(Exception, match="not a JSON object"):
+            action()
 
 
 def test_markers_and_uncommitted_files_do_not_stop_a_read(spark, scratch_dir):
