@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stagecraft.feeds import FEEDS, Feed, feed
 from stagecraft.functions import records
-from stagecraft.operators import day_runs, history, lint, profiles
+from stagecraft.operators import copies, day_runs, history, lint, profiles
 from stagecraft.plans import call_reports, export, feed_load, lint_report
 from stagecraft.sources import source_files, stage, storage
 from stagecraft.sources.stage import read_feed_table
@@ -422,3 +422,24 @@ def lint_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_listing_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lint.repeated_listing_paths(listing(spark, tables_dir))
+
+
+def _copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = storage.new_work_dir(spark, "shapes")
+    storage.write_committed(copies.shapes(listing(spark, tables_dir)), work)
+    return copies.copied_sources(spark.read.schema(copies.SHAPES_SCHEMA).parquet(work))
+
+
+def copied_workflows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed files that are the same program under other names and settings, by group."""
+    return _copies(spark, tables_dir).drop("constants")
+
+
+def template_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The constants in which copied files differ: what a shared template would take as parameters."""
+    return copies.differing_settings(_copies(spark, tables_dir))
+
+
+def import_time_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calls that listed files make whenever they are imported."""
+    return copies.import_time_calls(listing(spark, tables_dir))
