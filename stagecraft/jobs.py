@@ -8,13 +8,14 @@ wrote; read-only reports return a DataFrame straight from the tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.feeds import FEEDS, Feed, feed
 from stagecraft.functions import records
-from stagecraft.operators import copies, day_runs, history, lint, profiles
+from stagecraft.operators import copies, day_runs, history, lint, profiles, store_checks
 from stagecraft.plans import call_reports, export, feed_load, lint_report
 from stagecraft.sources import source_files, stage, storage
 from stagecraft.sources.stage import read_feed_table
@@ -89,21 +90,22 @@ def upsert_day_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_divergence(name: str, full: DataFrame, daily: DataFrame) -> DataFrame:
     """Pairs (id, record) held a different number of times by two versions of a store."""
-    f = full.groupBy("id", "record").agg(F.count(F.lit(1)).alias("full_rows")).alias("f")
-    d = daily.groupBy("id", "record").agg(F.count(F.lit(1)).alias("daily_rows")).alias("d")
-    cond = F.col("f.id").eqNullSafe(F.col("d.id")) & (F.col("f.record") == F.col("d.record"))
-    zero = F.lit(0).cast("bigint")
-    return (
-        f.join(d, cond, "full_outer")
-        .select(
-            F.lit(name).alias("feed"),
-            F.coalesce("f.id", "d.id").alias("id"),
-            F.coalesce("f.record", "d.record").alias("record"),
-            F.coalesce("f.full_rows", zero).alias("full_rows"),
-            F.coalesce("d.daily_rows", zero).alias("daily_rows"),
-        )
-        .where(F.col("full_rows") != F.col("daily_rows"))
-    )
+    return store_checks.differing_rows(full, daily, "full_rows", "daily_rows").select(F.lit(name).alias("feed"), "*")
+
+
+def late_impact(stores: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """What files that came late changed: rows that differ between each feed's on-time and late store."""
+    return reduce(DataFrame.unionByName, [
+        store_checks.differing_rows(on_time, late, "on_time_rows", "late_rows").select(F.lit(name).alias("feed"), "*")
+        for name, (on_time, late) in stores.items()])
+
+
+def stale_store_rows(spark: SparkSession, tables_dir: str, stores: dict[str, DataFrame]) -> DataFrame:
+    """The rows of each feed's store that are not the newest staged record of their key."""
+    return reduce(DataFrame.unionByName, [
+        store_checks.stale_rows(store, history.newest_records(history.keyed_lines(labelled_lines(spark, tables_dir, [name]))))
+        .select(F.lit(name).alias("feed"), "*")
+        for name, store in stores.items()])
 
 
 def daily_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
