@@ -8,8 +8,8 @@ Jaccard similarity with the concentration of a full MinHash. Nodes that agree on
 bins are candidates, and their full sets decide.
 
 A band's bucket may hold very many nodes, so it never lists all its pairs. Its nodes are first
-compared with one leader, and what that has not joined with a few others. What is still apart is
-then compared with the rest of its bucket, but for pairs that are joined already.
+compared with one leader. Where that leaves several groups in a bucket, their nodes are paired by
+their rarest shingles, of which similar sets must share one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagecraft.llm import words
@@ -107,20 +107,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(least).where(common * 100 >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
-def _apart(buckets: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The buckets' nodes with their components, and those outside their bucket's most common one.
+def _contested(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(node, root, apart)`` of the nodes in buckets that hold several components.
 
-    The latter have some other nodes of the bucket, ``others``, each the first in an order of its own.
+    ``apart`` marks nodes outside the most common component of such a bucket.
     """
-    placed = buckets.join(roots, "node", "left").select("key", "node", "leader", F.coalesce("root", "node").alias("root"))
-    placed = written(placed, "placed")
-    turns = [F.lit((turn << 60) - (1 << 63)) for turn in range(16)]
-    others = F.array_distinct(F.array(*(F.min(F.col("node").bitwiseXOR(t)).bitwiseXOR(t) for t in turns)))
-    split = placed.groupBy("key").agg(
-        F.min("root").alias("r0"), F.max("root").alias("r1"), F.mode("root").alias("main"), F.count("*").alias("n"), others.alias("others")
-    )
-    split = split.where("r0 < r1 and n > 2").select("key", "main", "others")
-    return placed, written(placed.join(split, "key").where("root <> main").drop("main"), "apart")
+    placed = written(buckets.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "placed")
+    split = placed.groupBy("key").agg(F.min("root").alias("r0"), F.max("root").alias("r1"), F.mode("root").alias("main"), F.count("*").alias("n"))
+    split = split.where("r0 < r1 and n > 2").select("key", "main")
+    return written(placed.join(split, "key").groupBy("node", "root").agg(F.max(F.expr("root <> main")).alias("apart")), "contested")
+
+
+def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components, one of them apart, that can be similar enough.
+
+    Put all shingles in order, the rarest first. Two sets that overlap enough share one of the first
+    few of each: with none of those in common, too few would be left. So only these few are looked up.
+    They are rare, unlike the passages that brought many unlike nodes into one bucket.
+    """
+    each = nodes.join(sets, "node").select("node", "root", "apart", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("held")).where("held > 1")
+    order = Window.partitionBy("node").orderBy("held", "shingle")
+    # What no other node holds comes first and takes its places.
+    place = F.row_number().over(order) + F.col("n") - F.count("*").over(Window.partitionBy("node"))
+    first = each.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    first = written(first.select("shingle", "node", "root", "apart", "n"), "rare-shingles")
+    x, y = (first.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "apart", "n")]) for side in "xy")
+    other = F.expr("root_x <> root_y and (not apart_y or node_x < node_y)")
+    sized = F.least("n_x", "n_y") * 100 >= percent * F.greatest("n_x", "n_y")
+    pairs = x.where("apart_x").join(y, (x["shingle"] == y["shingle"]) & other & sized)
+    return pairs.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -156,26 +172,10 @@ def near_duplicates(
     links = written(_confirmed(pairs.distinct(), sets, percent), "links")
     roots = components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
 
-    def more_links(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        more = written(_confirmed(pairs.distinct(), sets, percent), "links")
-        if more.isEmpty():
-            return links, roots
-        both = links.union(more)
-        return both, components(both.select(F.col("a").alias("u"), F.col("b").alias("v")))
-
-    # Most of what a leader has not joined is joined by one of a few others of its bucket.
-    placed, apart = _apart(buckets, roots)
-    tried = apart.select("node", F.explode("others").alias("other")).where("node <> other")
-    links, roots = more_links(tried.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")))
-
-    # What is apart even then is compared with its whole bucket. The most common component may be
-    # another one now, so some of these nodes have not met the few others yet.
-    met = apart.select("key", "node", F.col("others").alias("met"))
-    placed, apart = _apart(buckets, roots)
-    x = apart.join(met, ["key", "node"], "left").select("key", F.col("node").alias("x"), F.col("root").alias("rx"), "leader", "met")
-    y = placed.select("key", F.col("node").alias("y"), F.col("root").alias("ry"))
-    rest = x.join(y, "key").where("rx <> ry and x <> leader and y <> leader and not coalesce(array_contains(met, y), false)")
-    links, roots = more_links(rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+    # A bucket's nodes that its leader has not joined may still be similar to others there.
+    more = written(_confirmed(_sharing_rare_shingles(_contested(buckets, roots), sets, percent), sets, percent), "links")
+    if not more.isEmpty():
+        roots = components(links.union(more).select(F.col("a").alias("u"), F.col("b").alias("v")))
 
     grouped = marks.join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
     least = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
