@@ -131,11 +131,13 @@ def _sharing_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> D
     # What no other node holds comes first and takes its places.
     place = F.row_number().over(order) + F.col("n") - F.count("*").over(Window.partitionBy("node"))
     first = each.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-    first = written(first.select("shingle", "node", "root", "apart", "n"), "rare-shingles")
-    x, y = (first.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "apart", "n")]) for side in "xy")
+    first = written(first.select("shingle", "node", "root", "apart", "n", "place"), "rare-shingles")
+    x, y = (first.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "apart", "n", "place")]) for side in "xy")
     other = F.expr("root_x <> root_y and (not apart_y or node_x < node_y)")
     sized = F.least("n_x", "n_y") * 100 >= percent * F.greatest("n_x", "n_y")
-    pairs = x.where("apart_x").join(y, (x["shingle"] == y["shingle"]) & other & sized)
+    # At the first shingle that a pair has in common, enough must follow in both.
+    follow = (F.least(F.col("n_x") - F.col("place_x"), F.col("n_y") - F.col("place_y")) + 1) * (100 + percent) >= (F.col("n_x") + F.col("n_y")) * percent
+    pairs = x.where("apart_x").join(y, (x["shingle"] == y["shingle"]) & other & sized & follow)
     return pairs.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
 
 
