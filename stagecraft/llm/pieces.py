@@ -32,7 +32,7 @@ from stagecraft.llm.tables import written
 
 SPACE = "▁"
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
-_CACHED = 400_000
+_CACHED = 200_000  # words, and pairs of pieces, that a worker remembers
 State = tuple[int, str]  # how far past a cut a piece ends, and the piece
 
 
@@ -56,6 +56,7 @@ class Vocabulary:
         self.text = [text.get(i, b"") for i in size]
         self._grown: dict[str, tuple[list, list]] = {}
         self._fit: dict[str, dict[str, bool]] = {}
+        self._fits = 0
 
     def _sides(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
         """What stands at the piece's left and right end while it is merged, and the rank of each."""
@@ -99,6 +100,10 @@ class Vocabulary:
         """
         last: list[str | None] = [before]
         same, ids, known = 0, self.ids, self._fit
+        if self._fits > _CACHED:
+            known.clear()
+            self._grown.clear()
+            self._fits = 0
         for end in range(1, len(text) + 1):
             found = None
             for start in range(end - self.longest if end > self.longest else 0, end):
@@ -109,6 +114,7 @@ class Vocabulary:
                         fit = known[left] = {}
                     if (ok := fit.get(piece)) is None:
                         ok = fit[piece] = self.fits(left, piece)
+                        self._fits += 1
                     if ok:
                         found = piece
                         break
