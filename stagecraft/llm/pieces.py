@@ -32,7 +32,7 @@ from stagecraft.llm.tables import written
 
 SPACE = "▁"
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
-_CACHED = 200_000  # words, and pairs of pieces, that a worker remembers
+_CACHED = 400_000  # words, and pairs of pieces, that a worker remembers
 State = tuple[int, str]  # how far past a cut a piece ends, and the piece
 
 
@@ -314,8 +314,9 @@ def decoded(tokens: DataFrame, model_path: str | None = None, ids_col: str = "to
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
         table = sent.value
-        values, ends = ids.values.to_numpy(zero_copy_only=False).tolist(), ids.offsets.to_pylist()
-        texts = [b"".join(map(table.__getitem__, values[a:b])).decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
+        values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+        # One text at a time: as Python numbers, the ids of a whole batch take very much memory.
+        texts = [b"".join(map(table.__getitem__, values[a:b].tolist())).decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
         return pa.array([t if ok else None for t, ok in zip(texts, ids.is_valid().to_pylist())], pa.string())
 
     return tokens.withColumn(text_col, text(tokens[ids_col]))
