@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -313,10 +314,12 @@ def decoded(tokens: DataFrame, model_path: str | None = None, ids_col: str = "to
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        table = sent.value
-        values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
-        # One text at a time: as Python numbers, the ids of a whole batch take very much memory.
-        texts = [b"".join(map(table.__getitem__, values[a:b].tolist())).decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
+        table, texts = pa.array(sent.value, pa.binary()), []
+        for at in range(0, len(ids), 64):  # a few texts at a time, as the pieces of a whole batch take much memory
+            ends = ids.slice(at, 64).offsets.to_numpy()
+            found = table.take(ids.values.slice(ends[0], ends[-1] - ends[0]))
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends - ends[0]), found), b"")
+            texts += [t.decode(errors="replace").removeprefix(" ") for t in joined.to_pylist()]
         return pa.array([t if ok else None for t, ok in zip(texts, ids.is_valid().to_pylist())], pa.string())
 
     return tokens.withColumn(text_col, text(tokens[ids_col]))
