@@ -1,9 +1,14 @@
 """Near-duplicate vectors by cosine, through an inverted index with product quantisation.
 
 Unit vectors are put on the list of their nearest centre, and what is left of each is coded in a few
-subspaces. A vector is compared with every list that can hold a neighbour: one whose dividing plane
-lies within the search radius. Within a list, distances are read from a table per query, plus the
-code's own error, so that no neighbour is lost, and the exact cosine decides.
+subspaces. A vector is compared with the lists that can hold a neighbour: those whose dividing plane
+lies within reach. A neighbour lies up to the search radius away, but of that, only about one part in
+the square root of the dimensions points at any one plane; reach is several times that part, and never
+more than the radius. Within a list, distances are read from a table per query, plus the code's own
+error, so that no neighbour is lost there, and the exact cosine decides.
+
+The number of lists grows with the vectors, so that a list stays short and a vector is compared with
+about as many others whatever the table's size.
 
 Equal vectors are one node with a count. Lists are cut into blocks, so a crowded list is spread over
 many tasks, and a task returns counts and one edge for each vector, not the pairs.
@@ -25,6 +30,10 @@ from stagecraft.llm.components import components
 from stagecraft.llm.tables import written
 
 
+ROWS = 1024  # vectors whose distances to all centres are held at once
+MOST_LISTS = 4096
+
+
 @dataclass(frozen=True)
 class Index:
     """The lists' centres, and for each subspace the codes' vectors."""
@@ -53,7 +62,8 @@ def _means(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     """Lloyd's k-means, started from spread-out rows; a centre that loses all rows stays."""
     centres = x[np.linspace(0, len(x) - 1, min(k, len(x))).astype(int)].copy()
     for _ in range(rounds):
-        near = ((centres**2).sum(axis=1) - 2 * x @ centres.T).argmin(axis=1)
+        square = (centres**2).sum(axis=1)
+        near = np.concatenate([(square - 2 * x[i : i + ROWS] @ centres.T).argmin(axis=1) for i in range(0, len(x), ROWS)])
         total = np.zeros_like(centres)
         np.add.at(total, near, x)
         n = np.bincount(near, minlength=len(centres))
@@ -64,7 +74,7 @@ def _means(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 def fit(x: np.ndarray, lists: int, subspaces: int, codes: int) -> Index:
     centres = _means(x, lists)
     index = Index(centres, [])
-    rest = x - centres[index.nearest(x)[1]]
+    rest = x - centres[np.concatenate([index.nearest(x[i : i + ROWS])[1] for i in range(0, len(x), ROWS)])]
     parts = np.array_split(rest, min(subspaces, x.shape[1]), axis=1)
     return Index(centres, [_means(p, codes) for p in parts])
 
@@ -93,6 +103,8 @@ def near_vectors(
     subspaces: int = 8,
     codes: int = 64,
     block: int = 2048,
+    list_size: int = 64,
+    reach: float = 4.0,
 ) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
@@ -100,7 +112,11 @@ def near_vectors(
     ``component_id`` is the smallest id reachable by links, and ``kept`` marks the vector with that
     id. Null and zero vectors, and those with a null or non-finite component or another length than
     most, link with nothing and are kept. The index is fitted on at most ``sample`` vectors and
-    holds all.
+    holds all, in lists of about ``list_size`` (longer beyond ``MOST_LISTS`` of them).
+
+    ``reach`` is how far a vector looks past a dividing plane, in standard deviations of a neighbour's
+    step towards it. No link can be missed with up to ``reach`` squared dimensions. With more, one in
+    some 30,000 may be at the default of 4, if its vectors differ in no special direction.
     """
     columns = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     size = columns.agg(F.mode(F.when(F.size("vector") > 0, F.size("vector")))).first()[0]
@@ -125,8 +141,8 @@ def near_vectors(
     fitted = [r[0] for r in nodes.orderBy(F.xxhash64("node")).limit(sample).select("unit").collect()]
     if fitted:
         x = np.frombuffer(b"".join(fitted), "<f8").reshape(len(fitted), -1)
-        index = fit(x, max(1, min(1024, round(math.sqrt(len(fitted)) / 2))), subspaces, codes)
-        linked = written(_links(nodes, index, least, block), "links")
+        index = fit(x, max(1, min(MOST_LISTS, nodes.count() // list_size)), subspaces, codes)
+        linked = written(_links(nodes, index, least, block, reach), "links")
     else:
         linked = rows.sparkSession.createDataFrame([], "node long, links long, root long")
     roots = components(linked.select(F.col("node").alias("u"), F.col("root").alias("v")))
@@ -140,19 +156,21 @@ def near_vectors(
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _links(nodes: DataFrame, index: Index, least: float, block: int) -> DataFrame:
+def _links(nodes: DataFrame, index: Index, least: float, block: int, reach: float) -> DataFrame:
     """``(node, links, root)``: partial counts of linked vectors, and an edge to the block's component."""
     sent = nodes.sparkSession.sparkContext.broadcast(index)
     radius = math.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
+    margin = radius * min(1.0, reach / math.sqrt(index.centres.shape[1]))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = sent.value.centres
-        apart = np.sqrt(np.maximum(((centres[:, None] - centres[None]) ** 2).sum(axis=2), 1e-300))
-        for batch in batches:
+        square = (centres**2).sum(axis=1)
+        apart = np.sqrt(np.maximum(square[:, None] + square - 2 * centres @ centres.T, 1e-12))
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             x = np.frombuffer(b"".join(batch.column("unit").to_pylist()), "<f8").reshape(batch.num_rows, -1)
             d, home = sent.value.nearest(x)
             own = d[np.arange(len(x)), home]
-            probed = (d**2 - own[:, None] ** 2) / (2 * apart[home]) <= radius
+            probed = (d**2 - own[:, None] ** 2) / (2 * apart[home]) <= margin
             probed[np.arange(len(x)), home] = True
             yield pa.record_batch(
                 {

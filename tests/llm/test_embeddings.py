@@ -33,6 +33,17 @@ def test_links_and_components_equal_all_pairs(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_links_found_in_many_dimensions(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(900, 64)).astype("f4")
+    near = x[rng.integers(0, 300, 1500) ** 2 // 300] + rng.normal(size=(1500, 64)).astype("f4") * 0.2
+    rows = [(i, v.tolist(), "", 0) for i, v in enumerate(np.concatenate([x, near]))]
+    want = brute_force(rows, 0.95)
+    got = {r.vec_id: r.n_links for r in near_vectors(spark.createDataFrame(rows, SCHEMA), list_size=20).collect()}
+    assert all(got[i] <= n for i, (n, _) in want.items())
+    assert sum(got.values()) >= 0.999 * sum(n for n, _ in want.values()) > 1000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [0.0] * 3, [1.0, None, 2.0], [float("nan"), 1.0, 1.0], [float("inf"), 1.0, 1.0], [], [1.0, 0.0]]
     rows = [(i, v, "", 0) for i, v in enumerate(odd + [[1.0, 2.0, 3.0]] * 3)]
