@@ -6,6 +6,9 @@ its length, and looks itself up under those of its substrings that can be such a
 as long or slightly shorter. Pairs that share one, and have nearly the same letters, are checked by
 edit distance. That keeps only the few diagonals of the distance matrix that can matter, as bits of
 a number, and moves them on by one character at a time.
+
+Lines are told apart by two 64-bit hashes, and only these and the index keys are shuffled. The texts
+of lines that share a key are read again.
 """
 
 from __future__ import annotations
@@ -119,18 +122,18 @@ def between_equal_ends(a: Column, b: Column, edits: int) -> Column:
     return _bind(_equal_run(room, lambda n, more: F.substring(a, n + 1, more) == F.substring(b, n + 1, more)), without)
 
 
-def _keyed(distinct: DataFrame, places: list[tuple[int, int, int]], edits: int, name: str) -> DataFrame:
-    """A key of each distinct line for each of ``places``: how much shorter the other line is, the
-    number of that line's segment, and how far the segment has moved."""
-    length, i = F.length("line") - F.col("p.less"), F.col("p.i")
-    size, longer = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
-    short = (edits + 1) - longer  # the last segments take what is left over
-    start = i * size + F.greatest(F.lit(0), i - short) + 1 + F.col("p.move")
-    segment = F.substring("line", start, size + F.when(i >= short, 1).otherwise(0))
-    all_places = F.array(*(F.struct(F.lit(a).alias("less"), F.lit(b).alias("i"), F.lit(c).alias("move")) for a, b, c in places))
-    return distinct.select("id", "line", "counts", F.explode(all_places).alias("p")).select(
-        F.xxhash64(i, length, segment).alias("key"), F.col("id").alias(name), F.col("counts").alias(f"counts_{name}")
-    )
+def _keys(line: Column, places: list[tuple[int, int, int]], edits: int) -> Column:
+    """A key for each of ``places``: how much shorter the other line is, the number of that line's
+    segment, and how far the segment has moved."""
+    out = []
+    for less, i, move in places:
+        length = F.length(line) - less
+        size, longer = F.floor(length / (edits + 1)).cast("int"), length % (edits + 1)
+        short = (edits + 1) - longer  # the last segments take what is left over
+        start = size * i + F.greatest(F.lit(0), i - short) + 1 + move
+        segment = F.substring(line, start, size + F.when(short <= i, 1).otherwise(0))
+        out.append(F.xxhash64(F.lit(i), length, segment))
+    return F.array(*out)
 
 
 def _probes(edits: int) -> list[tuple[int, int, int]]:
@@ -171,30 +174,39 @@ def repeated_lines(
     """
     if least_chars <= 2 * edits:
         raise ValueError("lines must be longer than twice the edits")
+    ids = ["id", "twin"]
     rows = lines(docs, id_col, text_col, least_chars)
+    rows = rows.withColumns({"id": F.xxhash64("line"), "twin": F.xxhash64(F.lit(1), "line")})
     at = F.struct("doc_id", "line_no", "doc_key")
-    distinct = rows.groupBy("line").agg(F.min(at).alias("at"))
-    distinct = written(distinct.withColumns({"id": F.xxhash64("line"), "counts": letter_counts(F.col("line"))}), "lines")
-
-    own = _keyed(distinct, [(0, i, 0) for i in range(edits + 1)], edits, "a")
-    probes = _keyed(distinct, _probes(edits), edits, "b")
-    alike = (own["key"] == probes["key"]) & (F.col("a") != F.col("b")) & (F.bit_count(F.col("counts_a").bitwiseXOR(F.col("counts_b"))) <= 2 * edits)
+    copied = rows.groupBy(*ids).agg(F.min(at).alias("at"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copied = written(copied, "copied")
+
+    places = _probes(edits)
+    line = F.col("line")
+    distinct = rows.select(*ids, letter_counts(line).alias("counts"), _keys(line, places, edits).alias("keys")).distinct()
+    held = F.array(*(F.col("keys")[places.index((0, i, 0))] for i in range(edits + 1)))
+    own = distinct.select(F.explode(held).alias("key"), F.col("id").alias("a"), F.col("counts").alias("counts_a"))
+    probes = distinct.select(F.posexplode("keys").alias("place", "key"), F.col("id").alias("b"), F.col("counts").alias("counts_b"))
+    # Lines of equal length find each other both ways; one is enough.
+    even = F.col("place") < sum(less == 0 for less, _, _ in places)
+    ordered = (F.col("a") < F.col("b")) | (~even & (F.col("a") != F.col("b")))
+    alike = (own["key"] == probes["key"]) & ordered & (F.bit_count(F.col("counts_a").bitwiseXOR(F.col("counts_b"))) <= 2 * edits)
     pairs = written(own.join(probes, alike).select("a", "b").distinct(), "pairs")
 
     met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = written(distinct.join(met, "id"), "lines")
-    a = texts.select(F.col("id").alias("a"), F.col("line").alias("line_a"), F.col("at").alias("at_a"))
-    b = texts.select(F.col("id").alias("b"), F.col("line").alias("line_b"), F.col("at").alias("at_b"))
+    texts = written(rows.join(met, "id").groupBy(*ids, "line").agg(F.min(at).alias("at")), "lines")
+    a, b = (texts.select(F.col("id").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in ("twin", "line", "at"))) for c in "ab")
     near = pairs.join(a, "a").join(b, "b").where(may_be_near(F.col("line_a"), F.col("line_b"), edits))
     near = near.withColumn("rest", between_equal_ends(F.col("line_a"), F.col("line_b"), edits))
     near = near.withColumn("edits", edit_distance(F.col("rest.a"), F.col("rest.b"), edits))
+    later = lambda a, b: F.when(F.col("at_a") < F.col("at_b"), F.col(b)).otherwise(F.col(a))
     near = near.where(F.col("edits") <= edits).select(
-        F.when(F.col("at_a") < F.col("at_b"), F.col("b")).otherwise(F.col("a")).alias("id"), F.struct(F.least("at_a", "at_b").alias("at"), "edits").alias("before")
+        later("a", "b").alias("id"), later("twin_a", "twin_b").alias("twin"), F.struct(F.least("at_a", "at_b").alias("at"), "edits").alias("before")
     )
-    near = near.groupBy("id").agg(F.min("before").alias("before"))
+    near = near.groupBy(*ids).agg(F.min("before").alias("before"))
 
-    firsts = written(distinct.select("id", "at").join(near, "id", "left"), "firsts")
-    marked = rows.select("doc_id", "doc_key", "line_no", F.xxhash64("line").alias("id")).join(firsts, "id")
+    found = written(near.join(copied, ids, "full"), "found")
+    marked = rows.drop("line").join(found, ids)
     first = F.coalesce("before", F.struct(F.col("at"), F.lit(0).alias("edits")))
     return marked.where(F.col("before").isNotNull() | ~at.eqNullSafe(F.col("at"))).select(
         "doc_id", "doc_key", "line_no", first["at"]["doc_id"].alias("first_doc_id"), first["at"]["line_no"].alias("first_line_no"), first["edits"].alias("edits")
@@ -210,10 +222,11 @@ def without_repeats(
     """
     found = repeated_lines(docs, id_col, text_col, edits, least_chars)
     cuts = found.select("doc_key", "line_no").distinct().groupBy("doc_key").agg(F.array_sort(F.collect_list("line_no")).alias("cut"))
-    cuts = cuts.select(F.col("doc_key").alias("_key"), F.concat(F.array(F.lit(-1)), "cut").alias("_cut"))
-    held = F.split(F.col(text_col), "\n")
-    after = F.transform("_cut", lambda c, i: F.slice(held, c + 2, F.coalesce(F.get("_cut", i + 1), F.size(held)) - c - 1))
-    joined = docs.join(cuts, F.xxhash64(F.col(id_col), F.col(text_col)) == F.col("_key"), "left")
-    joined = joined.withColumn("_rest", F.when(F.col("_cut").isNotNull(), F.array_join(F.flatten(after), "\n")))
-    kept = joined.where("_cut is null or trim(_rest) <> ''")
-    return kept.withColumn(text_col, F.coalesce("_rest", text_col)).select(*docs.columns)
+    cuts = cuts.select("doc_key", F.concat(F.array(F.lit(-1)), "cut").alias("cut"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(id_col, text_col).alias("doc_key"))
+    held = F.split(F.col("doc")[text_col], "\n")
+    after = F.transform("cut", lambda c, i: F.slice(held, c + 2, F.coalesce(F.get("cut", i + 1), F.size(held)) - c - 1))
+    rest = F.when(F.col("cut").isNotNull(), F.array_join(F.flatten(after), "\n"))
+    kept = whole.join(cuts, "doc_key", "left").withColumn("rest", rest).where("cut is null or trim(rest) <> ''")
+    text = F.coalesce("rest", F.col("doc")[text_col])
+    return kept.select(*((text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns))

@@ -94,3 +94,6 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     assert sorted((r.doc_id or 0, r.text) for r in line_dedup.without_repeats(df).collect()) == [(0, line), (3, "b"), (3, "b"), (3, "c")]
     assert line_dedup.without_repeats(df.limit(0)).count() == 0
+    clashing = df.select("doc_id", "text", *(F.lit(7).alias(c) for c in ("cut", "rest", "doc_key", "id", "at")))
+    left = line_dedup.without_repeats(clashing)
+    assert left.columns == clashing.columns and {tuple(r)[2:] for r in left.collect()} == {(7,) * 5}
