@@ -5,11 +5,13 @@ follows, and where the full n-gram is found nowhere else, a fixed fraction of th
 shorter history. Each occurrence is left out of the counts that score it, or every text would
 explain itself.
 
-The count table is partitioned by the n-grams' hash. Rows of single n-grams would take many times
-the corpus's size, so n-grams travel packed: a piece of a few thousand documents sends each
-partition its distinct n-grams once, sorted, with their counts, and gets back the corpus's counts
-in the same order. These are joined to the piece's documents, looked up for each word, and summed
-per document.
+A table of n-grams, partitioned by their hashes, holds how often each occurs. An n-gram found
+nowhere else changes no score, so only repeated ones and single words stay. From the counts follows
+each n-gram's gain: by how much a word's log score rises when this n-gram is known and not only the
+one a word shorter. A word's score is a constant plus the gains of the n-grams that end with it. So
+a document's score is the sum of gains over its n-grams: one join and one sum.
+
+N-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -19,70 +21,113 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagecraft.llm import words
 from stagecraft.llm.tables import written
 
-HASH_BITS = 48  # an n-gram's hash; 2.8e14 values
-_SCORES = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("log_score", pa.float64())])
+_ROWS = 100_000  # most rows of a batch that a worker returns
+
 
+def _ngrams(hashes: np.ndarray, at: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: where the n-grams' last words are, and a hash for each word's n-gram.
 
-def _packed(numbers: np.ndarray, width: int) -> bytes:
-    """Numbers as planes of equal bytes, so that high bytes, mostly zero, compress away."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    The hash means nothing where the text has too few words before.
+    """
+    place = np.arange(len(hashes)) - np.repeat(at[:-1], np.diff(at))
+    for n in range(1, order + 1):
+        keys = np.zeros(len(hashes), dtype=np.uint64)
+        keys[n - 1 :] = words.mixed(words.ngram_hashes(hashes, n) + np.uint64(n))
+        yield np.flatnonzero(place >= n - 1), keys
 
 
-def _unpacked(data: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(data, dtype=np.uint8).reshape(width, -1)
-    out = np.zeros((planes.shape[1], 8), dtype=np.uint8)
-    out[:, :width] = planes.T
-    return out.view("<u8").ravel()
+def _batches(columns: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
+    batch = pa.record_batch(columns)
+    for start in range(0, batch.num_rows, _ROWS):
+        yield batch.slice(start, _ROWS)
 
 
-def _keys(hashes: np.ndarray, at: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each length up to ``order``, the hash of the n-gram that ends at each word.
+def ngram_counts(docs: DataFrame, text_col: str, order: int, piece_bytes: int) -> DataFrame:
+    """``(gram, before, after, n)``: how often each n-gram occurs, if more than once or a single word.
 
-    Zero where the text has too few words before it.
+    ``before`` is the n-gram without its last word, ``after`` without its first; both null for single words.
     """
-    place = np.arange(len(hashes)) - np.repeat(at[:-1], np.diff(at))
-    out = []
-    for n in range(1, order + 1):
-        keys = np.zeros(len(hashes), dtype=np.uint64)
-        keys[n - 1 :] = words.mixed(words.ngram_hashes(hashes, n) + np.uint64(n)) >> np.uint64(64 - HASH_BITS)
-        out.append(np.where(place >= n - 1, np.maximum(keys, 1), 0))
-    return out
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in words.pieces(batch, text_col, piece_bytes):
+                shorter = None
+                for ends, keys in _ngrams(*words.word_hashes(texts), order):
+                    grams, first, n = np.unique(keys[ends], return_index=True, return_counts=True)
+                    last = ends[first]
+                    none = pa.nulls(len(grams), pa.int64())
+                    yield from _batches(
+                        {
+                            "gram": pa.array(grams.view(np.int64)),
+                            "before": none if shorter is None else pa.array(shorter[last - 1].view(np.int64)),
+                            "after": none if shorter is None else pa.array(shorter[last].view(np.int64)),
+                            "n": pa.array(n, pa.int64()),
+                        }
+                    )
+                    shorter = keys
 
-def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct n-grams of all lengths, and how often each occurs."""
-    found = np.sort(np.concatenate(keys))
-    found = found[np.searchsorted(found, 1) :]
-    starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1]))) if len(found) else np.zeros(0, np.int64)
-    return found[starts], np.diff(np.concatenate((starts, [len(found)])))
+    rows = docs.select(text_col).mapInArrow(counted, "gram long, before long, after long, n long")
+    totals = rows.groupBy("gram").agg(F.min("before").alias("before"), F.min("after").alias("after"), F.sum("n").alias("n"))
+    return totals.where("n > 1 or before is null")
 
 
-def _name(part: pa.RecordBatch, texts: list[bytes]) -> bytes:
-    """A piece's name, from its ids and texts."""
-    h = xxhash.xxh3_128(repr(part.column("doc_id").to_pylist()).encode())
-    for text in texts:
-        h.update(len(text).to_bytes(8, "little") + text)
-    return h.digest()
+def ngram_gains(counts: DataFrame, corpus: int, backoff: float) -> DataFrame:
+    """``(known, gain)``: what each n-gram adds to the log score of its last word.
 
+    Whatever an n-gram starts or ends with occurs as often as the n-gram at least, so no join loses rows.
+    """
+    others = counts.withColumn("others", F.log(F.greatest(F.col("n") - 1, F.lit(1)))).drop("n")
+    single, longer = others.where("before is null"), others.where("before is not null")
+    history = others.select(F.col("gram").alias("before"), F.col("others").alias("history"))
+    shares = single.withColumn("share", F.col("others") - math.log(max(corpus - 1, 1))).unionByName(
+        longer.join(history, "before").withColumn("share", F.col("others") - F.col("history")).drop("history")
+    )
+    shares = written(shares, "shares")
+    shorter = shares.select(F.col("gram").alias("after"), F.col("share").alias("shorter"))
+    gains = shares.where("after is not null").join(shorter, "after")
+    return gains.select(F.col("gram").alias("known"), (F.col("share") - F.col("shorter") - math.log(backoff)).alias("gain")).union(
+        shares.where("after is null").select("gram", "others")
+    )
+
+
+def document_ngrams(docs: DataFrame, order: int, piece_bytes: int) -> DataFrame:
+    """``(row, doc_id, gram, n, n_words)`` from ``(row, doc_id, text)``: each document's distinct n-grams.
+
+    One more row per document has its number of words, null in all others, and a ``gram`` that only
+    spreads these rows.
+    """
 
-def _backed_off(keys: list[np.ndarray], table: np.ndarray, totals: np.ndarray, corpus: int, backoff: float) -> np.ndarray:
-    """The log score of each word."""
-    table, totals = np.concatenate(([0], table)), np.concatenate(([0], totals))
-    counts = [totals[np.searchsorted(table, k)] - 1 for k in keys]  # others, without the one that is scored
-    score = np.log(np.maximum(counts[0], 1) / max(corpus - 1, 1))
-    for n in range(1, len(keys)):
-        history = np.concatenate(([0], counts[n - 1][:-1]))
-        seen = counts[n] > 0
-        shorter = score + np.where(keys[n] > 0, math.log(backoff), 0)
-        score = np.where(seen, np.log(np.maximum(counts[n], 1) / np.maximum(history, 1)), shorter)
-    return score
+    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in words.pieces(batch, "text", piece_bytes):
+                hashes, at = words.word_hashes(texts)
+                rows, ids = part.column("row"), part.column("doc_id")
+                spread = words.mixed(rows.to_numpy().astype(np.uint64) + np.uint64(1)).view(np.int64)
+                none = pa.nulls(len(rows), pa.int64())
+                yield from _batches({"row": rows, "doc_id": ids, "gram": pa.array(spread), "n": none, "n_words": pa.array(np.diff(at), pa.int64())})
+                text = np.repeat(np.arange(len(texts)), np.diff(at))
+                for ends, keys in _ngrams(hashes, at, order):
+                    grams, held_by = keys[ends], text[ends]
+                    own = words.mixed(grams + words.mixed(held_by.astype(np.uint64) + np.uint64(1)))
+                    _, first, n = np.unique(own, return_index=True, return_counts=True)
+                    held = pa.array(held_by[first])
+                    yield from _batches(
+                        {
+                            "row": rows.take(held),
+                            "doc_id": ids.take(held),
+                            "gram": pa.array(grams[first].view(np.int64)),
+                            "n": pa.array(n, pa.int64()),
+                            "n_words": pa.nulls(len(first), pa.int64()),
+                        }
+                    )
+
+    return docs.mapInArrow(exploded, "row long, doc_id long, gram long, n long, n_words long")
 
 
 def scored(
@@ -91,84 +136,25 @@ def scored(
     text_col: str = "text",
     order: int = 3,
     backoff: float = 0.4,
-    piece_bytes: int = 16 << 20,
+    piece_bytes: int = words.PIECE_BYTES,
 ) -> DataFrame:
     """One row per document: ``doc_id, n_words, log_score, mean_log_score``.
 
     ``log_score`` sums the words' natural log scores. A word found nowhere else counts as found
-    once. A text without words has a score of zero and no mean. ``docs`` must give the same rows in
-    the same order when read twice, as stored tables do.
+    once. A null or empty text, or one without words, has a score of zero and no mean. Ids may be
+    null or repeated. N-grams are counted within ``piece_bytes`` of text before they are shuffled.
     """
     columns = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    size = columns.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(0, math.ceil(math.log2(max(1, size / piece_bytes))))  # the table's partitions, of like size
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, texts in words.pieces(batch, "text", piece_bytes):
-                hashes, at = words.word_hashes(texts)
-                found, counts = _distinct(_keys(hashes, at, order))
-                cuts = np.searchsorted(found, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(HASH_BITS - bits))
-                name = _name(part, texts)
-                for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-                    yield pa.record_batch(
-                        {
-                            "bucket": pa.array([bucket], pa.int32()),
-                            "piece": pa.array([name], pa.binary()),
-                            "words": pa.array([len(hashes) if bucket == 0 else 0], pa.int64()),
-                            "keys": pa.array([_packed(np.diff(found[a:b], prepend=np.uint64(0)), 6)], pa.binary()),
-                            "counts": pa.array([_packed(counts[a:b], 4)], pa.binary()),
-                        }
-                    )
-
-    def answer(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpacked(k.as_py(), 6), dtype=np.uint64) for k in table.column("keys")]
-        counts = np.concatenate([_unpacked(c.as_py(), 4) for c in table.column("counts")])
-        joined = np.concatenate(keys)
-        order_ = np.argsort(joined, kind="stable")
-        joined = joined[order_]
-        new = np.concatenate(([True], joined[1:] != joined[:-1])) if len(joined) else np.zeros(0, bool)
-        totals = np.zeros(len(joined), dtype=np.uint64)
-        if len(joined):
-            totals[order_] = np.add.reduceat(counts[order_], np.flatnonzero(new))[np.cumsum(new) - 1]
-        parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table(
-            {
-                "piece": table.column("piece"),
-                "bucket": table.column("bucket"),
-                "words": table.column("words"),
-                "totals": pa.array([_packed(p, 5) for p in parts], pa.binary()),
-            }
-        )
-
-    asked = columns.mapInArrow(ask, "bucket int, piece binary, words long, keys binary, counts binary")
-    answers = written(asked.groupBy("bucket").applyInArrow(answer, "piece binary, bucket int, words long, totals binary"), "counts")
-    corpus = answers.agg(F.sum("words")).first()[0] or 0
-
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, found in words.pieces(batch, "text", piece_bytes):
-                yield pa.record_batch(
-                    {
-                        "piece": pa.array([_name(part, found)], pa.binary()),
-                        "ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                        "texts": pa.array([found], pa.list_(pa.binary())),
-                    }
-                )
-
-    def score(held: pa.Table, counted: pa.Table) -> pa.Table:
-        by_bucket = dict(zip(counted.column("bucket").to_pylist(), counted.column("totals").to_pylist()))
-        if held.num_rows and len(by_bucket) != 1 << bits:
-            raise RuntimeError("the documents changed between two reads; store them as a table first")
-        totals = np.concatenate([_unpacked(by_bucket[b], 5) for b in sorted(by_bucket)]).astype(np.int64)
-        out = []
-        for ids, found in zip(held.column("ids"), held.column("texts")):
-            hashes, at = words.word_hashes(found.as_py())
-            keys = _keys(hashes, at, order)
-            total = np.concatenate(([0.0], np.cumsum(_backed_off(keys, _distinct(keys)[0], totals, corpus, backoff))))
-            out.append(pa.table([ids.values, pa.array(np.diff(at), pa.int64()), pa.array(total[at[1:]] - total[at[:-1]])], schema=_SCORES))
-        return pa.concat_tables(out) if out else _SCORES.empty_table()
-
-    held = columns.mapInArrow(texts, "piece binary, ids array<long>, texts array<binary>")
-    scores = held.groupBy("piece").cogroup(answers.groupBy("piece")).applyInArrow(score, "doc_id long, n_words long, log_score double")
-    return scores.withColumn("mean_log_score", F.expr("log_score / nullif(n_words, 0)"))
+    counts = written(ngram_counts(columns, "text", order, piece_bytes), "ngrams")
+    corpus = counts.where("before is null").agg(F.sum("n")).first()[0] or 0
+    gains = ngram_gains(counts, corpus, backoff)
+
+    grams = document_ngrams(columns.withColumn("row", F.monotonically_increasing_id()), order, piece_bytes)
+    found = grams.join(gains, (F.col("gram") == F.col("known")) & F.col("n_words").isNull(), "left")
+    sums = found.groupBy("row", "doc_id").agg(F.max("n_words").alias("n_words"), F.coalesce(F.sum(F.col("n") * F.col("gain")), F.lit(0.0)).alias("gains"))
+
+    # Without any gain, a word is one of the corpus's, backed off from the longest n-gram its place allows.
+    early = F.least(F.col("n_words"), F.lit(order - 1))
+    steps = early * (early - 1) / 2 + (F.col("n_words") - early) * (order - 1)
+    score = F.col("gains") - F.col("n_words") * math.log(max(corpus - 1, 1)) + steps * math.log(backoff)
+    return sums.select("doc_id", "n_words", score.alias("log_score")).withColumn("mean_log_score", F.expr("log_score / nullif(n_words, 0)"))
