@@ -136,15 +136,25 @@ def _gradient(lines: np.ndarray, real: np.ndarray, labels: np.ndarray, w: np.nda
     return dw.sum(axis=(0, 1)), seen - expected
 
 
+def batched(rows: list[tuple[np.ndarray, int]], most: int = 64, most_lines: int = 1 << 14) -> Iterator[list[tuple[np.ndarray, int]]]:
+    """The documents by length, in batches that stay small when each is padded to its longest."""
+    batch = []
+    for row in sorted(rows, key=lambda r: len(r[0])):
+        if batch and (len(batch) == most or (len(batch) + 1) * len(row[0]) > most_lines):
+            yield batch
+            batch = []
+        batch.append(row)
+    if batch:
+        yield batch
+
+
 def fit(rows: list[tuple[np.ndarray, int]], epochs: int = 12, rate: float = 0.05, l2: float = 1e-3) -> Model:
     """Fit by Adam on ``(line measures, label)`` documents, in batches of like length."""
     width = rows[0][0].shape[1]
     x = np.zeros(width + 4)
     m, v, step = np.zeros_like(x), np.zeros_like(x), 0
-    rows = sorted(rows, key=lambda r: len(r[0]))
-    batches = [rows[i : i + 64] for i in range(0, len(rows), 64)]
     packed = []
-    for batch in batches:
+    for batch in batched(rows):
         steps = len(batch[-1][0])
         lines, real = np.zeros((len(batch), steps, width)), np.zeros((len(batch), steps), dtype=bool)
         for i, (f, _) in enumerate(batch):
@@ -165,7 +175,8 @@ def fit(rows: list[tuple[np.ndarray, int]], epochs: int = 12, rate: float = 0.05
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label") -> Model:
     """Fit on ``labelled``, which must be a bounded sample: one task learns from all of it.
 
-    Rows with a null label are left out. Without any row the model scores every text one half.
+    Rows with a null label are left out. Without any row the model scores every text one half. The
+    order of the rows does not matter.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,12 +188,12 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label")
         yield pa.record_batch({"weights": pa.array([model.weights.tolist()]), "moves": pa.array([model.moves.ravel().tolist()])})
 
     sample = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).dropna(subset=["label"])
-    got = sample.repartition(1).mapInArrow(work, "weights array<double>, moves array<double>").first()
+    got = sample.repartition(1).sortWithinPartitions("text", "label").mapInArrow(work, "weights array<double>, moves array<double>").first()
     if got is None:
         return Model(np.zeros(line_features(b"")[0].shape[1]), np.zeros((2, 2)))
     return Model(np.array(got["weights"]), np.array(got["moves"]).reshape(2, 2))
 
 
 def scored(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with the quality of each whole text, from 0 to 1."""
+    """``docs`` with the quality of each whole text, from 0 to 1; null and empty texts count as one empty line."""
     return words.with_text_value(docs, text_col, score_col, lambda text: quality(text, model))

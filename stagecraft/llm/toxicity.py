@@ -81,7 +81,8 @@ def fit(
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label", bits: int = 20) -> Model:
     """Fit on ``labelled``, which must be a bounded sample: one task learns from all of it.
 
-    Rows with a null label are left out. Without any row the model scores every text one half.
+    Rows with a null label are left out. Without any row the model scores every text one half. The
+    order of the rows does not matter.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +100,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "label",
         )
 
     sample = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).dropna(subset=["label"])
-    got = sample.repartition(1).mapInArrow(work, "features binary, weights binary, bias double").first()
+    got = sample.repartition(1).sortWithinPartitions("text", "label").mapInArrow(work, "features binary, weights binary, bias double").first()
     if got is None:
         return Model(np.zeros(0, np.int64), np.zeros(0), 0.0, bits)
     return Model(np.frombuffer(got["features"], "<i8"), np.frombuffer(got["weights"], "<f8"), got["bias"], bits)
