@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from stagecraft.llm.ngram_lm import scored
+from stagecraft.llm import words
+from stagecraft.llm.ngram_lm import candidates, scored
 
 SCHEMA = "doc_id long, text string, piece string, n_words int"
 
@@ -42,3 +44,12 @@ def test_scores_equal_plain_counts(spark, scratch_dir, order, piece_bytes):
 
 def test_empty_table(spark):
     assert scored(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_only_ngrams_that_can_occur_twice_are_counted():
+    hashes, at = words.word_hashes([b"a b c d", b"b c x", b"a"])
+    place = np.arange(len(hashes)) - np.repeat(at[:-1], np.diff(at))
+    ends, pairs = candidates(hashes, place, 2, np.array([2, 2, 2, 1, 2, 2, 1, 2]))
+    assert ends.tolist() == [1, 2, 5] and pairs[1] == pairs[2] != pairs[0]
+    assert len(candidates(hashes, place, 3, np.array([1, 1, 2, 1, 1, 2, 1, 1]))[0]) == 0
+    assert candidates(hashes, place, 1, None)[0].tolist() == list(range(8))
