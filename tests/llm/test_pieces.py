@@ -37,3 +37,11 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, texts, chunk):
 
 def test_empty_table(spark):
     assert pieces.encoded(spark.createDataFrame([], SCHEMA), MODEL).count() == 0
+
+
+def test_frequent_words_stay_known_among_many_rare_ones():
+    encoder, model = pieces.Encoder(pieces.Vocabulary(MODEL), most=40), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    for n in range(30):
+        made = ["the end of " + " ".join(f"w{n}x{i}" for i in range(12)), "the end"]
+        assert [list(memoryview(ids).cast("i")) for ids in encoder.texts(made)] == [model.encode(t) for t in made]
+    assert {"the", "end", "of"} <= encoder.known.keys() and len(encoder.known) + len(encoder.new) <= 40
