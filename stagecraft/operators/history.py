@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from stagecraft.functions import records
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
-    """The lines of ``lines`` (which has ``feed``) that carry a key, with their record."""
-    return records.with_record_and_key(lines).where(F.col("id").isNotNull())
+    """The lines of ``lines`` (which has ``feed``) that carry a key, with their record.
+
+    The row counter keeps the filter above the parse. Else the filter would parse every line for itself,
+    and do so before the lines are spread over the cores.
+    """
+    keyed = records.with_record_and_key(lines).withColumn("_row", F.monotonically_increasing_id())
+    return keyed.where(F.col("id").isNotNull() & (F.col("_row") >= 0)).drop("_row")
 
 
 def newest_records(keyed: DataFrame) -> DataFrame:

@@ -72,3 +72,15 @@ def test_markers_and_uncommitted_files_do_not_stop_a_read(spark, scratch_dir):
     put(scratch_dir, ".spark-staging-1/dt=2026-10-01/a.jsonl")
     assert [r.path for r in stage.read_stage_files(spark, scratch_dir, "call").collect()] == ["call/dt=2026-10-01/b.jsonl"]
     assert stage.stream_stage_lines(spark, scratch_dir, "call").isStreaming
+
+
+def test_rows_of_one_row_group_are_spread_over_the_cores(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    spark.range(40_000).selectExpr("uuid() as line").coalesce(1).write.parquet(path)
+    size = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size // 6)
+    try:
+        pieces = stage.spread(spark.read.parquet(path)).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sum(pieces) == 40_000 and max(pieces) < 20_000
