@@ -47,6 +47,28 @@ def test_edit_distance(spark, edits):
     assert rest.where(got != F.col("want")).count() == 0
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_near_lines_share_one_of_few_keys(spark, edits):
+    rng, rows = random.Random(edits), []
+    while len(rows) < 3000:
+        a = "".join(rng.choice("abcdé ") for _ in range(rng.randrange(2 * edits + 1, 150)))
+        b = edited(rng, a, edits)
+        if len(b) > 2 * edits:
+            rows.append((a, b))
+    df = spark.createDataFrame(rows, "a string, b string")
+    a, b = (line_dedup.segment_keys(F.col(c), edits) for c in "ab")
+    assert df.where(~F.arrays_overlap(a, b)).count() == 0
+    # The index takes most of the disk space, and grows with the keys of a line.
+    assert df.where(F.length("a") > 30).agg(F.avg(F.size(a))).first()[0] < 3 * (edits + 1)
+
+
+def test_lines_of_other_lengths_are_not_near(spark):
+    line = "made-up line number one, which goes on for quite a while, and then it ends "
+    df = spark.createDataFrame([(1, line), (2, line + "abc"), (3, line + "ab")], "doc_id long, text string")
+    found = line_dedup.repeated_lines(df).select("doc_id", "first_doc_id", "edits").collect()
+    assert sorted(map(tuple, found)) == [(3, 1, 2)]
+
+
 def made(seed, edits):
     rng, pool, rows = random.Random(seed), [], []
     for d in range(60):
